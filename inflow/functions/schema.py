@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,3 +66,8 @@ def declared_fields(specs: DataFrame, key_col: str = "feed", schema_col: str = "
         F.col("f.field_type").alias("field_type"),
         F.col("f.nullable").alias("nullable"),
     )
+
+
+# Functions here run in Python workers; shipping them by value means executors
+# need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -66,10 +66,13 @@ def split_bad_csv_records(
         .csv(list(paths))
         .select("*", F.col("_metadata.file_path").alias("_file"))
     )
-    # Keep every parsed column referenced so the parser checks every field.
-    checked = df.withColumn("_bad", F.col(CORRUPT).isNotNull() | F.lit(False))
-    bad = checked.where("_bad").select(
-        (path_of(F.col("_file")) if path_of else F.col("_file")).alias("path"), F.col(CORRUPT).alias("record")
+    # The parser type-checks only the columns a query needs, so the quarantine
+    # references every declared column; for a bad record the raw text is
+    # always present and the fallback never applies.
+    fields = [F.col(f"`{f.name}`") for f in schema.fields]
+    record = F.coalesce(F.col(CORRUPT), F.to_json(F.struct(*fields)))
+    bad = df.where(F.col(CORRUPT).isNotNull()).select(
+        (path_of(F.col("_file")) if path_of else F.col("_file")).alias("path"), record.alias("record")
     )
-    good = checked.where(~F.col("_bad")).select(*[F.col(f"`{f.name}`") for f in schema.fields])
+    good = df.where(F.col(CORRUPT).isNull()).select(*fields)
     return good, bad

@@ -58,3 +58,22 @@ def run_latest_response_per_request(spark: SparkSession, tables_dir: str) -> Dat
 
 def run_api_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api_status_summary(read_table(spark, tables_dir, "api_calls"), read_table(spark, tables_dir, "api_responses"))
+
+
+# Reference SQL (DuckDB dialect) for the two reports.
+
+LATEST_RESPONSE_PER_REQUEST_SQL = """
+WITH u AS (SELECT DISTINCT * FROM api_responses)
+SELECT request_id, max(attempt) AS attempts, arg_max(status, attempt) AS final_status,
+       arg_max(fetched_at, attempt) AS fetched_at, arg_max(body, attempt) AS body,
+       arg_max(status, attempt) = 200 AS succeeded, sum(elapsed_ms) AS total_elapsed_ms
+FROM u GROUP BY request_id
+"""
+
+API_STATUS_SUMMARY_SQL = """
+WITH u AS (SELECT DISTINCT * FROM api_responses),
+l AS (SELECT request_id, max(attempt) AS attempts, arg_max(status, attempt) AS final_status FROM u GROUP BY request_id),
+c AS (SELECT request_id, regexp_extract(api_url, '([^/?#]*?)(\\.json)?([?#].*)?$', 1) AS endpoint FROM api_calls)
+SELECT endpoint, final_status, count(*) AS requests, avg(coalesce(attempts, 0)) AS mean_attempts
+FROM c LEFT JOIN l USING (request_id) GROUP BY endpoint, final_status
+"""

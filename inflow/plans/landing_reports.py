@@ -52,3 +52,19 @@ def run_redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_landing_area_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_area_inventory(read_table(spark, tables_dir, "landed_files"))
+
+
+# Reference SQL (DuckDB dialect) for the two reports.
+
+REDELIVERED_FILES_SQL = """
+SELECT path, count(*) AS deliveries, min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at,
+       count(DISTINCT content) > 1 AS content_changed
+FROM landed_files GROUP BY path HAVING count(*) >= 2
+"""
+
+LANDING_AREA_INVENTORY_SQL = """
+SELECT feed, count(*) AS deliveries, count(DISTINCT path) AS paths, sum(size_bytes) AS total_bytes,
+       count(*) FILTER (WHERE content = '') AS empty_files,
+       min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at
+FROM landed_files GROUP BY feed
+"""

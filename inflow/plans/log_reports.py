@@ -186,3 +186,59 @@ def run_payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_partition_key_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partition_key_skew(read_table(spark, tables_dir, "broker_records"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the exact reports return; used to test the jobs above.
+
+OFFSET_RANGES_PER_PARTITION_SQL = """
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+       count(DISTINCT "offset") AS records, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM broker_records GROUP BY topic, "partition"
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM broker_records),
+n AS (SELECT topic, "partition", "offset",
+             lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt FROM o)
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM n WHERE nxt - "offset" > 1
+"""
+
+# Payload fields decoded as the jobs do: an object member of the right JSON
+# kind; ISO time text without a zone read as UTC.
+_DECODED_RECORDS = """
+r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp",
+             CASE WHEN value IS NOT NULL AND json_valid(decode(value)) THEN decode(value) END AS v
+      FROM broker_records),
+j AS (SELECT *, CASE WHEN json_type(v) = 'OBJECT' THEN v END AS o FROM r),
+e AS (SELECT topic, "partition", "offset", "timestamp",
+             CASE WHEN json_type(o, '$.event_id') = 'VARCHAR' THEN o ->> '$.event_id' END AS event_id,
+             CASE WHEN json_type(o, '$.event_ts') = 'VARCHAR' THEN
+                  CASE WHEN regexp_matches(o ->> '$.event_ts', '([zZ]|[+-][0-9]{2}(:?[0-9]{2})?)$')
+                       THEN TRY_CAST(o ->> '$.event_ts' AS TIMESTAMPTZ)
+                       ELSE TRY_CAST(o ->> '$.event_ts' AS TIMESTAMP) AT TIME ZONE 'UTC' END
+             END AS event_ts
+      FROM j)
+"""
+
+LATE_EVENT_REPORT_SQL = (
+    "WITH "
+    + _DECODED_RECORDS
+    + """
+SELECT topic, "partition", "offset", event_id, event_ts, "timestamp",
+       (epoch_us("timestamp") - epoch_us(event_ts)) / 1e6 AS lag_seconds
+FROM e WHERE event_ts IS NOT NULL AND epoch_us("timestamp") - epoch_us(event_ts) > 3600000000
+"""
+)
+
+PARTITION_KEY_SKEW_SQL = """
+WITH u AS (SELECT DISTINCT topic, "partition", "offset", key FROM broker_records),
+k AS (SELECT topic, "partition", key, count(*) AS n FROM u GROUP BY ALL),
+t AS (SELECT topic, "partition", key, n,
+             row_number() OVER (PARTITION BY topic, "partition" ORDER BY n DESC, key) AS rk
+      FROM k WHERE key IS NOT NULL),
+p AS (SELECT topic, "partition", sum(n) AS records, count(key) AS distinct_keys FROM k GROUP BY ALL)
+SELECT p.topic, p."partition", p.records, p.distinct_keys, decode(t.key) AS top_key, t.n / p.records AS top_share
+FROM p LEFT JOIN t ON p.topic = t.topic AND p."partition" = t."partition" AND t.rk = 1
+"""

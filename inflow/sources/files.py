@@ -20,15 +20,21 @@ from inflow.operators.flatten import col, flatten_if_nested
 
 Paths = str | Sequence[str]
 
-# Avro ships as an external module: the short name needs the package on the
-# class path, the class name works whenever the module's classes are present.
-AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
+# Avro ships as an external module: the class name works whenever the module's
+# classes are present; the short name needs the package registered.
+AVRO_FORMATS = ("org.apache.spark.sql.avro.AvroFileFormat", "avro")
 
 
 def _paths(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def _read(spark: SparkSession):
+    """A reader that takes every file below a folder (landing folders nest by
+    date), without partition inference."""
+    return spark.read.option("recursiveFileLookup", "true")
+
+
 def _apply_schema(reader, schema):
     return reader.schema(schema) if schema is not None else reader
 
@@ -50,7 +56,7 @@ def scan_json(
     Then the frame is flattened by ``flatten`` (``auto``: only when a
     top-level column is a struct) and renamed by ``mapping``.
     """
-    reader = _apply_schema(spark.read, schema).option("multiLine", multi_line).option("timeZone", "UTC")
+    reader = _apply_schema(_read(spark), schema).option("multiLine", multi_line).option("timeZone", "UTC")
     df = reader.json(_paths(paths))
     df = flatten_if_nested(df, flatten)
     return map_columns(df, mapping)
@@ -67,7 +73,8 @@ def csv_reader(spark: SparkSession, header: bool, delimiter: str):
     is kept exactly (no trimming), CRLF and a leading byte-order mark are
     tolerated, and empty fields are null."""
     return (
-        spark.read.option("header", header)
+        _read(spark)
+        .option("header", header)
         .option("sep", delimiter)
         .option("multiLine", True)
         .option("quote", '"')
@@ -158,16 +165,16 @@ def inferred_csv_schema(spark: SparkSession, paths: Paths, header: bool = True,
 
 def scan_parquet(spark: SparkSession, paths: Paths, schema: T.StructType | None = None) -> DataFrame:
     """Read Parquet; a declared schema selects (and prunes to) its columns."""
-    return _apply_schema(spark.read, schema).parquet(*_paths(paths))
+    return _apply_schema(_read(spark), schema).parquet(*_paths(paths))
 
 
 def scan_avro(spark: SparkSession, paths: Paths, schema: T.StructType | None = None) -> DataFrame:
-    """Read Avro container files, trying the short format name, then the class
+    """Read Avro container files, trying the class name, then the short format
     name. A missing Avro reader raises an error naming the format."""
     errors = []
     for fmt in AVRO_FORMATS:
         try:
-            return _apply_schema(spark.read.format(fmt), schema).load(_paths(paths))
+            return _apply_schema(_read(spark).format(fmt), schema).load(_paths(paths))
         except Exception as e:
             if "DATA_SOURCE_NOT_FOUND" not in str(e) and "Failed to find data source" not in str(e):
                 raise
@@ -179,7 +186,7 @@ def scan_text(spark: SparkSession, paths: Paths) -> DataFrame:
     """One row per line in column ``value``; lines split at line feeds only,
     the terminator excluded, a last line without terminator kept, an empty
     file giving no row."""
-    return spark.read.option("lineSep", "\n").text(_paths(paths))
+    return _read(spark).option("lineSep", "\n").text(_paths(paths))
 
 
 def scan_files(
@@ -209,5 +216,5 @@ def scan_files(
         return map_columns(scan_avro(spark, paths, schema), mapping)
     if fmt == "text":
         return scan_text(spark, paths)
-    reader = _apply_schema(spark.read.format(file_format).options(**(options or {})), schema)
+    reader = _apply_schema(_read(spark).format(file_format).options(**(options or {})), schema)
     return map_columns(reader.load(_paths(paths)), mapping)
