@@ -13,21 +13,29 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 WRITE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
 
 # CSV settings that make an export read back to the same rows: RFC 4180 quoting
-# of delimiters, quotes and line breaks, and times with microseconds.
+# of delimiters, quotes and line breaks, white space kept, and times with
+# microseconds. A null is written as an empty field and an empty string as "".
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# On reading, a quoted empty field first becomes this marker, then "", so that
+# empty strings stay distinct from nulls.
+_EMPTY_MARK = "\u0000"
+
 
 def _fs_path(spark: SparkSession, location: str):
     jvm = spark.sparkContext._jvm
@@ -180,5 +188,13 @@ def export_csv(df: DataFrame, path: str, mode: str = "overwrite", delimiter: str
 
 
 def read_csv_export(spark: SparkSession, path: str, schema, delimiter: str = ",") -> DataFrame:
-    """Read an export written by ``export_csv`` back with its schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("sep", delimiter).csv(path)
+    """Read an export written by ``export_csv`` back with its schema; empty
+    strings and nulls come back as they were written."""
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("sep", delimiter).option("emptyValue", _EMPTY_MARK).csv(path)
+    cols = []
+    for f in schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
