@@ -87,12 +87,31 @@ def typed_value(v: Column, dt: T.DataType) -> Column:
     return F.when(fits, F.try_variant_get(v, "$", dt.simpleString()))
 
 
+PARSED = "__inflow_payload"
+
+
+def with_parsed_payload(df: DataFrame, value_col: str = "value", name: str = PARSED) -> DataFrame:
+    """Add the parsed payload as a VARIANT column.
+
+    Parsing once in its own projection matters: expressions that use the
+    parsed value several times then read the column, and Catalyst does not
+    inline an expensive expression back into each use."""
+    return df.withColumn(name, parse_payload(F.col(value_col)))
+
+
 def payload_columns(v: Column, schema: T.StructType) -> list[Column]:
     """One typed column per declared field; all null unless ``v`` is a JSON object."""
     is_object = json_kind(v) == F.lit("OBJECT")
     return [F.when(is_object, typed_value(member(v, f.name), f.dataType)).alias(f.name) for f in schema.fields]
 
 
+def _typed_with_kind(m: Column, kind: Column, dt: T.DataType) -> Column:
+    fits = kind.isin(accepted_kinds(dt))
+    if isinstance(dt, (T.StructType, T.ArrayType, T.MapType, T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return typed_value(m, dt)
+    return F.when(fits, F.try_variant_get(m, "$", dt.simpleString()))
+
+
 def decode_json_payload(
     df: DataFrame,
     schema: T.StructType,
@@ -106,11 +125,32 @@ def decode_json_payload(
     Undeclared fields are dropped and missing ones are null; a null, non-JSON,
     non-object or cut-off value gives every field null; a field of the wrong
     JSON type is null. Only ``json`` is supported as ``src_format``.
+
+    The payload is parsed once, then each declared member and its JSON kind
+    are taken in their own projections, so no work is repeated per field.
     """
     if src_format is None or src_format.lower() != "json":
         raise ValueError(f"message format {src_format!r} is not supported; only 'json' is")
-    v = parse_payload(F.col(value_col))
-    return df.select(*payload_columns(v, schema), *[F.col(c) for c in carry])
+    keep = [F.col(c) for c in carry]
+    n = len(schema.fields)
+    v = F.col(PARSED)
+    parsed = df.select(*keep, parse_payload(F.col(value_col)).alias(PARSED))
+    members = parsed.select(
+        *keep,
+        (json_kind(v) == F.lit("OBJECT")).alias("__inflow_obj"),
+        *[member(v, f.name).alias(f"__inflow_m{i}") for i, f in enumerate(schema.fields)],
+    )
+    kinds = members.select(
+        *keep,
+        "__inflow_obj",
+        *[F.col(f"__inflow_m{i}") for i in range(n)],
+        *[json_kind(F.col(f"__inflow_m{i}")).alias(f"__inflow_k{i}") for i in range(n)],
+    )
+    values = [
+        F.when(F.col("__inflow_obj"), _typed_with_kind(F.col(f"__inflow_m{i}"), F.col(f"__inflow_k{i}"), f.dataType)).alias(f.name)
+        for i, f in enumerate(schema.fields)
+    ]
+    return kinds.select(*values, *keep)
 
 
 def add_lineage(df: DataFrame, topic_col: str = "topic", time_col: str = "timestamp") -> DataFrame:
@@ -121,19 +161,17 @@ def add_lineage(df: DataFrame, topic_col: str = "topic", time_col: str = "timest
     return df.select(*payload, F.col(topic_col).alias("kafka_topic"), F.col(time_col).alias("row_insert_ts"))
 
 
-def event_time(value: Column, field: str = "event_ts") -> Column:
-    """The event time carried in a JSON payload, decoded as ``decode_json_payload`` does."""
-    v = parse_payload(value)
+def event_time(v: Column, field: str = "event_ts") -> Column:
+    """The event time carried in a parsed payload, decoded as ``decode_json_payload`` does."""
     is_object = json_kind(v) == F.lit("OBJECT")
     return F.when(is_object, typed_value(member(v, field), T.TimestampType()))
 
 
-def payload_issues(value: Column, schema: T.StructType) -> Column:
-    """Array of ``struct<field, issue>`` for one payload: top-level fields the
+def payload_issues(v: Column, schema: T.StructType) -> Column:
+    """Array of ``struct<field, issue>`` for one parsed payload: top-level fields the
     schema does not declare (``undeclared``) and declared fields whose JSON
     value is neither null nor of the declared kind (``wrong_type``). Names
     compare exactly. Empty for payloads that are not JSON objects."""
-    v = parse_payload(value)
     is_object = json_kind(v) == F.lit("OBJECT")
     declared = [f.name for f in schema.fields]
     keys = F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))

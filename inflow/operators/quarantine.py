@@ -8,18 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from inflow.functions.payload import json_kind, member, parse_payload
+from inflow.functions.payload import PARSED, json_kind, member, with_parsed_payload
 from inflow.sources.files import csv_reader
 
 CORRUPT = "_corrupt_record"
 
 
-def payload_problem(value: Column, id_field: str = "event_id") -> Column:
+def payload_problem(value: Column, v: Column, id_field: str = "event_id") -> Column:
     """Why a message value cannot be decoded, or null when it can: ``null_value``,
     ``not_json`` (cut-off or non-JSON text, or a JSON value other than an
     object) or ``no_event_id`` (an object without a string ``id_field``); the
-    first matching reason counts."""
-    v = parse_payload(value)
+    first matching reason counts. ``v`` is the parsed value."""
     return (
         F.when(value.isNull(), F.lit("null_value"))
         .when(F.coalesce(json_kind(v), F.lit("")) != F.lit("OBJECT"), F.lit("not_json"))
@@ -34,7 +33,8 @@ def split_bad_payloads(records: DataFrame, id_field: str = "event_id") -> tuple[
     the value as UTF-8 text (null for a null value); records that merely hold
     wrong-typed or undeclared fields are good. Works on streams as well.
     """
-    tagged = records.withColumn("_problem", payload_problem(F.col("value"), id_field))
+    parsed = with_parsed_payload(records)
+    tagged = parsed.withColumn("_problem", payload_problem(F.col("value"), F.col(PARSED), id_field)).drop(PARSED)
     bad = tagged.where(F.col("_problem").isNotNull()).select(
         "topic", "partition", "offset", F.col("_problem").alias("reason"), F.col("value").cast("string").alias("raw")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inflow.config import feed_spec
-from inflow.functions.payload import event_time, json_kind, member, parse_payload, payload_issues, typed_value
+from inflow.functions.payload import PARSED, event_time, json_kind, member, payload_issues, typed_value, with_parsed_payload
 from inflow.operators.dedupe import RECORD_KEY
 from inflow.sources.catalog import read_table
 
@@ -79,14 +79,15 @@ def _lag_seconds(ts, event_ts):
 def late_event_report(records: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Records whose payload ``event_ts`` lies more than ``threshold_seconds``
     before the log time, with the lag in seconds (microseconds as fraction)."""
-    v = parse_payload(F.col("value"))
+    v = F.col(PARSED)
     is_object = json_kind(v) == F.lit("OBJECT")
-    decoded = records.select(
+    parsed = with_parsed_payload(records.select("topic", "partition", "offset", "timestamp", "value"))
+    decoded = parsed.select(
         "topic",
         "partition",
         "offset",
         F.when(is_object, typed_value(member(v, "event_id"), T.StringType())).alias("event_id"),
-        event_time(F.col("value")).alias("event_ts"),
+        event_time(v).alias("event_ts"),
         "timestamp",
     )
     late = decoded.where(
@@ -110,8 +111,9 @@ def approx_event_lag_quantiles(records: DataFrame, accuracy: int = 10000) -> Dat
     """Per topic: exact count ``n`` and approximate median, 95th and 99th
     percentile of the lag between event time and log time (negative lags
     count). Rank error is at most n / accuracy."""
+    parsed = with_parsed_payload(records.select(*RECORD_KEY, "timestamp", "value"))
     lags = (
-        records.select(*RECORD_KEY, _lag_seconds(F.col("timestamp"), event_time(F.col("value"))).alias("lag"))
+        parsed.select(*RECORD_KEY, _lag_seconds(F.col("timestamp"), event_time(F.col(PARSED))).alias("lag"))
         .where(F.col("lag").isNotNull())
         .dropDuplicates(RECORD_KEY)
     )
@@ -126,8 +128,9 @@ def payload_schema_drift(records: DataFrame, schema: T.StructType) -> DataFrame:
     """Per (topic, field, issue): records whose JSON object payload has a
     top-level field the schema lacks (``undeclared``) or a declared field of
     the wrong JSON kind (``wrong_type``). Only issue rows are shuffled."""
-    issues = records.select(
-        *RECORD_KEY, F.explode(payload_issues(F.col("value"), schema)).alias("i")
+    parsed = with_parsed_payload(records.select(*RECORD_KEY, "value"))
+    issues = parsed.select(
+        *RECORD_KEY, F.explode(payload_issues(F.col(PARSED), schema)).alias("i")
     ).select(*RECORD_KEY, "i.field", "i.issue")
     unique = issues.dropDuplicates(RECORD_KEY + ["field", "issue"])
     return unique.groupBy("topic", "field", "issue").agg(F.count(F.lit(1)).alias("records"))
