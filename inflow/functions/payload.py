@@ -90,6 +90,18 @@ def typed_value(v: Column, dt: T.DataType) -> Column:
 PARSED = "__inflow_payload"
 
 
+def computed_once(df: DataFrame, keep: list[str], columns: dict[str, Column]) -> DataFrame:
+    """Select ``keep`` and the named ``columns``, computed once per row.
+
+    The columns come out of a one-row generator, and Catalyst does not push a
+    filter on generator output below the generator; a filter on a decoded
+    field therefore tests the computed value instead of repeating the whole
+    decoding inside the filter condition (filters get no common-subexpression
+    elimination)."""
+    row = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select(*[F.col(k) for k in keep], F.inline(F.array(row)))
+
+
 def with_parsed_payload(df: DataFrame, value_col: str = "value", name: str = PARSED) -> DataFrame:
     """Add the parsed payload as a VARIANT column.
 
@@ -146,11 +158,12 @@ def decode_json_payload(
         *[F.col(f"__inflow_m{i}") for i in range(n)],
         *[json_kind(F.col(f"__inflow_m{i}")).alias(f"__inflow_k{i}") for i in range(n)],
     )
-    values = [
-        F.when(F.col("__inflow_obj"), _typed_with_kind(F.col(f"__inflow_m{i}"), F.col(f"__inflow_k{i}"), f.dataType)).alias(f.name)
+    values = {
+        f.name: F.when(F.col("__inflow_obj"), _typed_with_kind(F.col(f"__inflow_m{i}"), F.col(f"__inflow_k{i}"), f.dataType))
         for i, f in enumerate(schema.fields)
-    ]
-    return kinds.select(*values, *keep)
+    }
+    decoded = computed_once(kinds, list(carry), values)
+    return decoded.select(*[f.name for f in schema.fields], *keep)
 
 
 def add_lineage(df: DataFrame, topic_col: str = "topic", time_col: str = "timestamp") -> DataFrame:
@@ -167,23 +180,30 @@ def event_time(v: Column, field: str = "event_ts") -> Column:
     return F.when(is_object, typed_value(member(v, field), T.TimestampType()))
 
 
-def payload_issues(v: Column, schema: T.StructType) -> Column:
-    """Array of ``struct<field, issue>`` for one parsed payload: top-level fields the
-    schema does not declare (``undeclared``) and declared fields whose JSON
-    value is neither null nor of the declared kind (``wrong_type``). Names
-    compare exactly. Empty for payloads that are not JSON objects."""
-    is_object = json_kind(v) == F.lit("OBJECT")
+def payload_issue_rows(df: DataFrame, schema: T.StructType, keep: list[str], v_col: str = PARSED) -> DataFrame:
+    """One row per issue of each parsed payload, with ``keep`` columns:
+    ``field, issue`` for top-level fields the schema does not declare
+    (``undeclared``) and declared fields whose JSON value is neither null nor
+    of the declared kind (``wrong_type``). Names compare exactly; payloads
+    that are not JSON objects have no issues. Member kinds are computed once
+    in their own projection."""
+    v = F.col(v_col)
     declared = [f.name for f in schema.fields]
-    keys = F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))
+    kinds = df.select(
+        *[F.col(k) for k in keep],
+        (json_kind(v) == F.lit("OBJECT")).alias("__inflow_obj"),
+        F.map_keys(F.try_variant_get(v, "$", "map<string,variant>")).alias("__inflow_keys"),
+        *[json_kind(member(v, f.name)).alias(f"__inflow_k{i}") for i, f in enumerate(schema.fields)],
+    )
     undeclared = F.transform(
-        F.filter(keys, lambda k: ~k.isin(declared)),
+        F.filter(F.col("__inflow_keys"), lambda k: ~k.isin(declared)),
         lambda k: F.struct(k.alias("field"), F.lit("undeclared").alias("issue")),
     )
     wrong = []
-    for f in schema.fields:
-        kind = json_kind(member(v, f.name))
+    for i, f in enumerate(schema.fields):
+        kind = F.col(f"__inflow_k{i}")
         bad = kind.isNotNull() & (kind != F.lit("VOID")) & ~kind.isin(accepted_kinds(f.dataType))
         wrong.append(F.when(bad, F.struct(F.lit(f.name).alias("field"), F.lit("wrong_type").alias("issue"))))
     wrong_arr = F.filter(F.array(*wrong), lambda x: x.isNotNull())
-    empty = F.array().cast("array<struct<field:string,issue:string>>")
-    return F.when(is_object, F.concat(undeclared, wrong_arr)).otherwise(empty)
+    issues = F.when(F.col("__inflow_obj"), F.concat(undeclared, wrong_arr))
+    return kinds.select(*[F.col(k) for k in keep], F.inline_outer(issues)).where(F.col("field").isNotNull())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from inflow.functions.payload import PARSED, json_kind, member, with_parsed_payload
+from inflow.functions.payload import PARSED, computed_once, json_kind, member, with_parsed_payload
 from inflow.sources.files import csv_reader
 
 CORRUPT = "_corrupt_record"
@@ -34,7 +34,7 @@ def split_bad_payloads(records: DataFrame, id_field: str = "event_id") -> tuple[
     wrong-typed or undeclared fields are good. Works on streams as well.
     """
     parsed = with_parsed_payload(records)
-    tagged = parsed.withColumn("_problem", payload_problem(F.col("value"), F.col(PARSED), id_field)).drop(PARSED)
+    tagged = computed_once(parsed, records.columns, {"_problem": payload_problem(F.col("value"), F.col(PARSED), id_field)})
     bad = tagged.where(F.col("_problem").isNotNull()).select(
         "topic", "partition", "offset", F.col("_problem").alias("reason"), F.col("value").cast("string").alias("raw")
     )

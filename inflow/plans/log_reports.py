@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inflow.config import feed_spec
-from inflow.functions.payload import PARSED, event_time, json_kind, member, payload_issues, typed_value, with_parsed_payload
+from inflow.functions.payload import PARSED, computed_once, event_time, json_kind, member, payload_issue_rows, typed_value, with_parsed_payload
 from inflow.operators.dedupe import RECORD_KEY
 from inflow.sources.catalog import read_table
 
@@ -82,20 +82,25 @@ def late_event_report(records: DataFrame, threshold_seconds: int = 3600) -> Data
     v = F.col(PARSED)
     is_object = json_kind(v) == F.lit("OBJECT")
     parsed = with_parsed_payload(records.select("topic", "partition", "offset", "timestamp", "value"))
-    decoded = parsed.select(
-        "topic",
-        "partition",
-        "offset",
-        F.when(is_object, typed_value(member(v, "event_id"), T.StringType())).alias("event_id"),
-        event_time(v).alias("event_ts"),
-        "timestamp",
+    decoded = computed_once(
+        parsed,
+        ["topic", "partition", "offset", "timestamp"],
+        {
+            "event_id": F.when(is_object, typed_value(member(v, "event_id"), T.StringType())),
+            "event_ts": event_time(v),
+        },
     )
     late = decoded.where(
         F.col("event_ts").isNotNull()
         & ((F.unix_micros("timestamp") - F.unix_micros("event_ts")) > F.lit(threshold_seconds * MICROS))
     )
-    late = late.dropDuplicates(RECORD_KEY)
-    return late.withColumn("lag_seconds", _lag_seconds(F.col("timestamp"), F.col("event_ts")))
+    # Copies of a position decode to equal rows, so a plain distinct (a hash
+    # aggregate on the narrow late rows only) removes them.
+    late = late.distinct()
+    return late.select(
+        "topic", "partition", "offset", "event_id", "event_ts", "timestamp",
+        _lag_seconds(F.col("timestamp"), F.col("event_ts")).alias("lag_seconds"),
+    )
 
 
 def approx_distinct_keys_per_topic(records: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -113,9 +118,9 @@ def approx_event_lag_quantiles(records: DataFrame, accuracy: int = 10000) -> Dat
     count). Rank error is at most n / accuracy."""
     parsed = with_parsed_payload(records.select(*RECORD_KEY, "timestamp", "value"))
     lags = (
-        parsed.select(*RECORD_KEY, _lag_seconds(F.col("timestamp"), event_time(F.col(PARSED))).alias("lag"))
+        computed_once(parsed, RECORD_KEY, {"lag": _lag_seconds(F.col("timestamp"), event_time(F.col(PARSED)))})
         .where(F.col("lag").isNotNull())
-        .dropDuplicates(RECORD_KEY)
+        .distinct()
     )
     q = lags.groupBy("topic").agg(
         F.count(F.lit(1)).alias("n"),
@@ -129,10 +134,7 @@ def payload_schema_drift(records: DataFrame, schema: T.StructType) -> DataFrame:
     top-level field the schema lacks (``undeclared``) or a declared field of
     the wrong JSON kind (``wrong_type``). Only issue rows are shuffled."""
     parsed = with_parsed_payload(records.select(*RECORD_KEY, "value"))
-    issues = parsed.select(
-        *RECORD_KEY, F.explode(payload_issues(F.col(PARSED), schema)).alias("i")
-    ).select(*RECORD_KEY, "i.field", "i.issue")
-    unique = issues.dropDuplicates(RECORD_KEY + ["field", "issue"])
+    unique = payload_issue_rows(parsed, schema, RECORD_KEY).distinct()
     return unique.groupBy("topic", "field", "issue").agg(F.count(F.lit(1)).alias("records"))
 
 

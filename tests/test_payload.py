@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from inflow.functions.payload import add_lineage, decode_json_payload, payload_issues, with_parsed_payload, PARSED
+from inflow.functions.payload import add_lineage, decode_json_payload, payload_issue_rows, with_parsed_payload
 from inflow.operators.dedupe import dedupe_retried_events
 from inflow.operators.quarantine import split_bad_payloads
 
@@ -91,8 +91,8 @@ def test_quarantine_reasons(records):
 
 
 def test_issues(records):
-    issues = with_parsed_payload(records).select("offset", F.explode(payload_issues(F.col(PARSED), SCHEMA)).alias("i"))
-    got = {(r.offset, r.i.field, r.i.issue) for r in issues.collect()}
+    issues = payload_issue_rows(with_parsed_payload(records), SCHEMA, ["offset"])
+    got = {(r.offset, r.field, r.issue) for r in issues.collect()}
     assert (2, "extra", "undeclared") in got
     assert {(1, "customer_id", "wrong_type"), (1, "amount", "wrong_type"), (1, "event_ts", "wrong_type")} <= got
     assert (2, "amount", "wrong_type") not in got
