@@ -34,6 +34,15 @@ def latest_response_per_request(responses: DataFrame) -> DataFrame:
     )
 
 
+def final_attempts(responses: DataFrame) -> DataFrame:
+    """Per request: the highest attempt number and its status. Both are
+    unaffected by rows recorded twice, so no de-duplication is needed and the
+    aggregate is partial; response bodies are not read."""
+    return responses.groupBy("request_id").agg(
+        F.max("attempt").alias("attempts"), F.max_by("status", "attempt").alias("final_status")
+    )
+
+
 def endpoint_of(url) -> F.Column:
     """Last path segment of a URL without a ``.json`` suffix."""
     return F.regexp_extract(url, r"([^/?#]*?)(?:\.json)?(?:[?#].*)?$", 1)
@@ -43,7 +52,7 @@ def api_status_summary(calls: DataFrame, responses: DataFrame) -> DataFrame:
     """Per (endpoint, final status): requests and the mean of their highest
     attempt numbers (0 for a request without any response, whose final status
     is null)."""
-    last = latest_response_per_request(responses).select("request_id", "attempts", "final_status")
+    last = final_attempts(responses)
     planned = calls.select("request_id", endpoint_of(F.col("api_url")).alias("endpoint"))
     joined = planned.join(last, "request_id", "left")
     return joined.groupBy("endpoint", "final_status").agg(

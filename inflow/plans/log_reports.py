@@ -144,7 +144,9 @@ def partition_key_skew(records: DataFrame) -> DataFrame:
 
     Counting per (topic, partition, key) is a partial aggregate, so a hot key
     collapses map-side before the shuffle."""
-    unique = records.select(*RECORD_KEY, "key").dropDuplicates(RECORD_KEY)
+    # Copies of a position are equal, so a hash distinct on the narrow
+    # projection de-duplicates; it spreads a hot key by offset.
+    unique = records.select(*RECORD_KEY, "key").distinct()
     per_key = unique.groupBy("topic", "partition", "key").agg(F.count(F.lit(1)).alias("n"))
     per_part = per_key.groupBy("topic", "partition").agg(
         F.sum("n").alias("records"),
