@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from inflow.config import feed_spec
 from inflow.functions.payload import PARSED, computed_once, event_time, json_kind, member, payload_issue_rows, typed_value, with_parsed_payload
 from inflow.operators.dedupe import RECORD_KEY
+from inflow.operators.partitioning import spread
 from inflow.sources.catalog import read_table
 
 MICROS = 1_000_000
@@ -175,7 +176,7 @@ def run_offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return late_event_report(read_table(spark, tables_dir, "broker_records"))
+    return late_event_report(spread(read_table(spark, tables_dir, "broker_records")))
 
 
 def run_approx_distinct_keys_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,12 +184,12 @@ def run_approx_distinct_keys_per_topic(spark: SparkSession, tables_dir: str) ->
 
 
 def run_approx_event_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_event_lag_quantiles(read_table(spark, tables_dir, "broker_records"))
+    return approx_event_lag_quantiles(spread(read_table(spark, tables_dir, "broker_records")))
 
 
 def run_payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     spec = feed_spec(read_table(spark, tables_dir, "feed_specs"), "store_events")
-    return payload_schema_drift(read_table(spark, tables_dir, "broker_records"), spec.schema)
+    return payload_schema_drift(spread(read_table(spark, tables_dir, "broker_records")), spec.schema)
 
 
 def run_partition_key_skew(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from inflow.config import feed_spec
 from inflow.functions.payload import add_lineage, decode_json_payload
 from inflow.functions.schema import declared_fields
 from inflow.operators.dedupe import dedupe_replayed_records, dedupe_retried_events
+from inflow.operators.partitioning import spread
 from inflow.operators.quarantine import split_bad_payloads
 from inflow.sources.catalog import read_table
 
@@ -19,7 +20,7 @@ EVENT_FEED = "store_events"
 def run_decode_json_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message value decoded by the event feed's schema, copies included."""
     spec = feed_spec(read_table(spark, tables_dir, "feed_specs"), EVENT_FEED)
-    return decode_json_payload(read_table(spark, tables_dir, "broker_records"), spec.schema, spec.src_format)
+    return decode_json_payload(spread(read_table(spark, tables_dir, "broker_records")), spec.schema, spec.src_format)
 
 
 def run_add_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,11 +34,11 @@ def run_dedupe_replayed_records(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_dedupe_retried_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dedupe_retried_events(read_table(spark, tables_dir, "broker_records"))
+    return dedupe_retried_events(spread(read_table(spark, tables_dir, "broker_records")))
 
 
 def run_quarantine_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, bad = split_bad_payloads(read_table(spark, tables_dir, "broker_records"))
+    _, bad = split_bad_payloads(spread(read_table(spark, tables_dir, "broker_records")))
     return bad
 
 
