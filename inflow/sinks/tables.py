@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from inflow.sinks.paths import holds_data
+
 WRITE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
 
 # CSV settings that make an export read back to the same rows: RFC 4180 quoting
@@ -37,18 +39,6 @@ CSV_OPTIONS = {
 _EMPTY_MARK = "\u0000"
 
 
-def _fs_path(spark: SparkSession, location: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
-
-
-def path_exists(spark: SparkSession, location: str) -> bool:
-    """Whether anything exists at ``location`` (any Hadoop file system URI)."""
-    fs, path = _fs_path(spark, location)
-    return bool(fs.exists(path))
-
-
 @dataclass
 class LoadSummary:
     table: str | None
@@ -111,7 +101,7 @@ def write_table(
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; expected one of {WRITE_MODES}")
     spark = df.sparkSession
-    exists = path_exists(spark, location)
+    exists = holds_data(spark, location)
     if exists:
         try:
             current = spark.read.format(fmt).load(location)
@@ -146,7 +136,7 @@ def table_create(df: DataFrame, location: str, name: str, fmt: str = "parquet")
     """Create the table when absent; when the location exists but the name does
     not, only register the name again."""
     spark = df.sparkSession
-    if path_exists(spark, location):
+    if holds_data(spark, location):
         try:
             spark.read.format(fmt).load(location).schema
         except AnalysisException as e:
@@ -175,7 +165,7 @@ def scan_table(spark: SparkSession, location: str | None = None, name: str | Non
         return spark.table(name)
     if location is None:
         raise ValueError("give a location or a table name")
-    if not path_exists(spark, location):
+    if not holds_data(spark, location):
         raise LookupError(f"no table at {location!r}")
     return spark.read.format(fmt).load(location)
 

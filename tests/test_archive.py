@@ -2,7 +2,8 @@ import os
 
 import pytest
 
-from inflow.sinks.archive import list_files, load_and_archive, relative_to
+from inflow.sinks.archive import load_and_archive
+from inflow.sinks.paths import list_files, relative_to
 
 
 def put(path, text=""):
