@@ -67,16 +67,20 @@ def scan_json_lines(spark: SparkSession, paths: Paths, schema: T.StructType | No
     return scan_json(spark, paths, schema, multi_line=False, flatten="never")
 
 
-def csv_reader(spark: SparkSession, header: bool, delimiter: str):
+def csv_reader(spark: SparkSession, header: bool, delimiter: str, multi_line: bool = True):
     """The CSV reader settings shared by typed reads, inference and quarantine:
     records may span lines inside quotes, doubled quotes escape a quote, text
     is kept exactly (no trimming), CRLF and a leading byte-order mark are
-    tolerated, and empty fields are null."""
+    tolerated, and empty fields are null.
+
+    ``multi_line`` parses each file as a whole, which quoted line breaks need
+    but which keeps a file in one task; feeds known to have no quoted line
+    breaks can turn it off so large files split across tasks."""
     return (
         _read(spark)
         .option("header", header)
         .option("sep", delimiter)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
@@ -92,6 +96,7 @@ def scan_csv(
     delimiter: str = ",",
     mapping: Mapping[str, str] | None = None,
     corrupt_column: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read delimited text.
 
@@ -102,14 +107,14 @@ def scan_csv(
     """
     files = _paths(paths)
     if schema is None:
-        raw = csv_reader(spark, header, delimiter).csv(files)
+        raw = csv_reader(spark, header, delimiter, multi_line).csv(files)
         types = infer_csv_types(raw)
         df = raw.select(*[col(c).cast(t).alias(c) for c, t in types])
     else:
         read_schema = schema
         if corrupt_column:
             read_schema = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
-        df = csv_reader(spark, header, delimiter).option(
+        df = csv_reader(spark, header, delimiter, multi_line).option(
             "columnNameOfCorruptRecord", corrupt_column or "_corrupt_record"
         ).schema(read_schema).csv(files)
     return map_columns(df, mapping)
