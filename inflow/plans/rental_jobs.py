@@ -4,6 +4,7 @@ folder of source tables."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inflow.operators.dedupe import latest_versions
 from inflow.operators.incremental import incremental_tie_safe
@@ -46,3 +47,22 @@ r AS (SELECT *, row_number() OVER (PARTITION BY rental_id
 SELECT rental_id, rental_date, inventory_id, film_id, customer_id, return_date, staff_id, store_id, amount, last_update
 FROM r WHERE rn = 1
 """
+
+
+def duplicate_rows(df: DataFrame) -> DataFrame:
+    """Rows held more than once in a table, with their number of copies: what
+    a rerun of an append-only load leaves behind. Grouping on every column is
+    a partial aggregate, so copies collapse map-side before the shuffle."""
+    cols = df.columns
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return counted.where(F.col("copies") > 1)
+
+
+def run_target_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rental versions the loaded target holds more than once."""
+    return duplicate_rows(read_table(spark, tables_dir, "rental_loaded"))
+
+
+TARGET_DUPLICATE_ROWS_SQL = """
+SELECT *, count(*) AS copies FROM rental_loaded GROUP BY ALL HAVING count(*) > 1
+"""
