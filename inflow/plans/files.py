@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from inflow.config import FeedSpec
@@ -42,12 +43,17 @@ def ingest_files(
     multi_line: bool = True,
 ) -> LoadSummary:
     """Load ``files`` into the table at ``location`` by the feed's load mode
-    (``incremental`` appends) and register it under the feed's target name."""
-    df = standardize_columns(read_feed_files(spark, files, spec, multi_line))
+    (``incremental`` appends) and register it under the feed's target name.
+    Rows read and rows written are both counted in the writing job itself."""
+    read = Observation()
+    df = read_feed_files(spark, files, spec, multi_line).observe(read, F.count(F.lit(1)).alias("rows"))
     load_mode = mode or spec.load_mode
     if load_mode == "incremental":
         load_mode = "append"
-    return write_table(df, location, load_mode, name or spec.target_table, fmt)
+    summary = write_table(standardize_columns(df), location, load_mode, name or spec.target_table, fmt)
+    if summary.rows_written is not None:
+        summary.rows_read = read.get.get("rows")
+    return summary
 
 
 def ingest_landing(

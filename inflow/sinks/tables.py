@@ -46,6 +46,7 @@ class LoadSummary:
     mode: str
     created: bool
     rows_written: int | None
+    rows_read: int | None = None
 
 
 def _ensure_database(spark: SparkSession, name: str) -> None:
