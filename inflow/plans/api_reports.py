@@ -72,11 +72,11 @@ def run_api_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the two reports.
 
 LATEST_RESPONSE_PER_REQUEST_SQL = """
-WITH u AS (SELECT DISTINCT * FROM api_responses)
-SELECT request_id, max(attempt) AS attempts, arg_max(status, attempt) AS final_status,
-       arg_max(fetched_at, attempt) AS fetched_at, arg_max(body, attempt) AS body,
-       arg_max(status, attempt) = 200 AS succeeded, sum(elapsed_ms) AS total_elapsed_ms
-FROM u GROUP BY request_id
+WITH u AS (SELECT DISTINCT * FROM api_responses),
+m AS (SELECT request_id, max(attempt) AS attempts, sum(elapsed_ms) AS total_elapsed_ms FROM u GROUP BY request_id)
+SELECT m.request_id, m.attempts, u.status AS final_status, u.fetched_at, u.body,
+       u.status = 200 AS succeeded, m.total_elapsed_ms
+FROM m JOIN u ON u.request_id = m.request_id AND u.attempt = m.attempts
 """
 
 API_STATUS_SUMMARY_SQL = """
