@@ -31,10 +31,9 @@ def run_current_rental_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the two jobs.
 
 INCREMENTAL_TIE_SAFE_SQL = """
-WITH m AS (SELECT max(last_update) AS mark FROM rental_loaded)
-SELECT s.* FROM rental_rows s, m WHERE s.last_update > m.mark
+SELECT s.* FROM rental_rows s WHERE s.last_update > (SELECT max(last_update) FROM rental_loaded)
 UNION ALL
-SELECT s.* FROM rental_rows s, m WHERE s.last_update = m.mark
+SELECT s.* FROM rental_rows s WHERE s.last_update = (SELECT max(last_update) FROM rental_loaded)
   AND NOT EXISTS (SELECT 1 FROM rental_loaded t WHERE t.rental_id = s.rental_id AND t.last_update = s.last_update)
 """
 
