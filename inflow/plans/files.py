@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from inflow.config import FeedSpec
 from inflow.functions.names import map_columns, standardize_columns
+from inflow.functions.payload import decode_json_payload
 from inflow.sinks.archive import ArchivedLoad, load_and_archive
 from inflow.sinks.tables import LoadSummary, write_table
-from inflow.sources.files import scan_csv, scan_files, scan_json, scan_text
+from inflow.sources.files import non_blank_lines, scan_csv, scan_files, scan_json, scan_text
 from inflow.streaming.sinks import stream_to_table
 
 
@@ -79,9 +80,11 @@ def ingest_landing(
 
 def stream_feed_files(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFrame:
     """Files arriving in ``folder`` as a stream with the feed's declared schema
-    (JSON read one record per line, CSV with the feed's header and delimiter);
-    each path is read once."""
+    (JSON Lines decoded strictly like ``scan_json_lines``, CSV with the feed's
+    header and delimiter); each path is read once."""
     fmt = (spec.src_format or "").lower()
+    if fmt == "json" and spec.schema is not None:
+        return decode_json_payload(non_blank_lines(spark.readStream.text(folder)), spec.schema)
     reader = spark.readStream.option("timeZone", "UTC")
     if spec.schema is not None:
         reader = reader.schema(spec.schema)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inflow.functions.names import map_columns
+from inflow.functions.payload import decode_json_payload
 from inflow.operators.flatten import col, flatten_if_nested
 
 Paths = str | Sequence[str]
@@ -62,9 +63,21 @@ def scan_json(
     return map_columns(df, mapping)
 
 
+def non_blank_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(~F.col("value").rlike(r"^\s*$"))
+
+
 def scan_json_lines(spark: SparkSession, paths: Paths, schema: T.StructType | None = None) -> DataFrame:
-    """JSON Lines into nested rows, one per non-blank line, without flattening."""
-    return scan_json(spark, paths, schema, multi_line=False, flatten="never")
+    """JSON Lines into nested rows, one per non-blank line, without flattening.
+
+    With a declared schema, each line is decoded like a message payload: a
+    field of the wrong JSON kind is null (a number in a text field too), and a
+    line that is not a JSON object gives a row of nulls. Without a schema,
+    Spark's JSON reader infers one."""
+    if schema is None:
+        return scan_json(spark, paths, None, multi_line=False, flatten="never")
+    lines = non_blank_lines(_read(spark).text(_paths(paths)))
+    return decode_json_payload(lines, schema)
 
 
 def csv_reader(spark: SparkSession, header: bool, delimiter: str, multi_line: bool = True):

@@ -84,3 +84,18 @@ def test_text_lines(spark, scratch):
     write(f"{scratch}/t/a.log", "one\r\n  two  \n\nüñí\nlast".encode())
     write(f"{scratch}/t/b.log", b"")
     assert sorted(r.value for r in scan_text(spark, f"{scratch}/t").collect()) == sorted(["one\r", "  two  ", "", "üñí", "last"])
+
+
+def test_json_lines_are_strict_about_kinds(spark, scratch):
+    schema = T.StructType(
+        [
+            T.StructField("name", T.StringType()),
+            T.StructField("at", T.TimestampType()),
+            T.StructField("n", T.IntegerType()),
+        ]
+    )
+    write(f"{scratch}/k/a.jsonl", b'{"name": 5, "at": 1772359200, "n": "7"}\r\n{"name": "ok", "at": "2026-03-01 10:00:00", "n": 7}\n   \n[1]\n')
+    rows = sorted(scan_json_lines(spark, f"{scratch}/k", schema).collect(), key=lambda r: str(r.name))
+    assert len(rows) == 3
+    assert rows[0].name is None and rows[0].at is None and rows[0].n is None
+    assert rows[2].name == "ok" and rows[2].at == dt.datetime(2026, 3, 1, 10, 0) and rows[2].n == 7
