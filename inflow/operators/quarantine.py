@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ def split_bad_csv_records(
     schema: T.StructType,
     header: bool,
     delimiter: str,
-    path_of: callable = None,
+    path_of: Callable[[Column], Column] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Read delimited files with ``schema`` and split them into (good typed
     rows, quarantine of ``path, record``).
