@@ -78,14 +78,21 @@ def ingest_landing(
     )
 
 
-def stream_feed_files(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFrame:
+def stream_feed_files(spark: SparkSession, folder: str, spec: FeedSpec, archive: str | None = None) -> DataFrame:
     """Files arriving in ``folder`` as a stream with the feed's declared schema
     (JSON Lines decoded strictly like ``scan_json_lines``, CSV with the feed's
-    header and delimiter); each path is read once."""
+    header and delimiter); each path is read once.
+
+    With ``archive``, Spark moves files it has committed into that folder
+    (``cleanSource=archive``); it does so a batch behind, so the last files
+    of a run stay in place until the next one."""
     fmt = (spec.src_format or "").lower()
+    base = spark.readStream
+    if archive:
+        base = base.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     if fmt == "json" and spec.schema is not None:
-        return decode_json_payload(non_blank_lines(spark.readStream.text(folder)), spec.schema)
-    reader = spark.readStream.option("timeZone", "UTC")
+        return decode_json_payload(non_blank_lines(base.text(folder)), spec.schema)
+    reader = base.option("timeZone", "UTC")
     if spec.schema is not None:
         reader = reader.schema(spec.schema)
     if fmt == "json":
@@ -104,9 +111,15 @@ def stream_feed_files(spark: SparkSession, folder: str, spec: FeedSpec) -> DataF
 
 
 def ingest_file_stream(
-    spark: SparkSession, folder: str, spec: FeedSpec, location: str, trigger: str | None = None, fmt: str = "parquet"
+    spark: SparkSession,
+    folder: str,
+    spec: FeedSpec,
+    location: str,
+    trigger: str | None = None,
+    fmt: str = "parquet",
+    archive: str | None = None,
 ) -> StreamingQuery:
     """Stream the feed's files into the table at ``location`` (append mode,
     checkpoint beside the table) and return the running query."""
-    df = map_columns(stream_feed_files(spark, folder, spec), spec.mapping)
+    df = map_columns(stream_feed_files(spark, folder, spec, archive), spec.mapping)
     return stream_to_table(standardize_columns(df), location, fmt=fmt, trigger=trigger or spec.trigger_type or "availableNow")

@@ -83,3 +83,31 @@ def test_flatten_law(spark, arrays):
     assert out.count() == sum(max(1, len(a or [])) for a in arrays)
     assert {r.id for r in out.collect()} == set(range(len(arrays)))
     assert flatten_nested(out).collect() == out.collect()
+
+
+def _physical(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reshaping_adds_no_shuffle_or_python(spark, scratch):
+    from inflow.functions.names import map_columns, standardize_columns
+
+    path = f"{scratch}/nested"
+    spark.createDataFrame(
+        [(1, {"x": 1, "y": {"z": 2}}, ["t"], [{"k": 3}])],
+        "id int, a struct<x:int, y:struct<z:int>>, tags array<string>, b array<struct<k:int>>",
+    ).write.parquet(path)
+    out = standardize_columns(map_columns(flatten_nested(spark.read.parquet(path)), {"A X": "a.x"}))
+    plan = _physical(out)
+    assert "Exchange" not in plan and "EvalPython" not in plan
+    assert out.columns == ["id", "tags", "a_x", "b_k", "a_y_z"]
+
+
+def test_payload_decoding_adds_no_shuffle_or_python(spark, scratch):
+    from inflow.functions.payload import decode_json_payload
+
+    path = f"{scratch}/records"
+    spark.createDataFrame([(bytearray(b'{"a": 1}'),)], "value binary").write.parquet(path)
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.ArrayType(T.StringType()))])
+    plan = _physical(decode_json_payload(spark.read.parquet(path), schema))
+    assert "Exchange" not in plan and "EvalPython" not in plan
