@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import sys
 
+import pandas as pd
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,25 +30,18 @@ def has_struct_column(schema: T.StructType) -> bool:
     return any(isinstance(f.dataType, T.StructType) for f in schema.fields)
 
 
-_FIELD_LISTING = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("position", T.IntegerType()),
-            T.StructField("field_name", T.StringType()),
-            T.StructField("field_type", T.StringType()),
-            T.StructField("nullable", T.BooleanType()),
-        ]
-    )
-)
+FIELD_LISTING = "position int, field_name string, field_type string, nullable boolean"
 
 
-@F.udf(returnType=_FIELD_LISTING)
-def _list_fields(schema_json):
-    # Small per-row helper: one schema document in, its top-level fields out.
-    if schema_json is None:
-        return None
-    schema = T.StructType.fromJson(json.loads(schema_json))
-    return [(i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(schema.fields)]
+def _fields_of(batches, key_col: str, schema_col: str):
+    # Small per-batch helper: each stored schema document becomes one row per
+    # top-level field, in declared order.
+    for pdf in batches:
+        rows = []
+        for key, text in zip(pdf[key_col], pdf[schema_col]):
+            schema = T.StructType.fromJson(json.loads(text))
+            rows += [(key, i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(schema.fields)]
+        yield pd.DataFrame(rows, columns=[key_col, "position", "field_name", "field_type", "nullable"])
 
 
 def declared_fields(specs: DataFrame, key_col: str = "feed", schema_col: str = "schema_json") -> DataFrame:
@@ -56,15 +51,9 @@ def declared_fields(specs: DataFrame, key_col: str = "feed", schema_col: str = "
     ``field_type`` is the short type form (``bigint``, ``decimal(7,2)``,
     ``array<string>``) and position counts from 1 in declared order.
     """
-    listed = specs.where(F.col(schema_col).isNotNull()).select(
-        key_col, F.explode(_list_fields(F.col(schema_col))).alias("f")
-    )
-    return listed.select(
-        key_col,
-        F.col("f.position").alias("position"),
-        F.col("f.field_name").alias("field_name"),
-        F.col("f.field_type").alias("field_type"),
-        F.col("f.nullable").alias("nullable"),
+    stored = specs.where(F.col(schema_col).isNotNull()).select(key_col, schema_col)
+    return stored.mapInPandas(
+        lambda it: _fields_of(it, key_col, schema_col), f"{key_col} string, {FIELD_LISTING}"
     )
 
 
