@@ -56,13 +56,17 @@ def _ensure_database(spark: SparkSession, name: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
 
 
-def register_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> None:
+def register_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet", schema=None) -> None:
     """Register the data at ``location`` under ``name`` (two- or three-part)
-    unless the name exists; no data is rewritten."""
+    unless the name exists; no data is rewritten. ``schema`` is needed only
+    when the location holds no data file yet."""
     if spark.catalog.tableExists(name):
         return
     _ensure_database(spark, name)
-    spark.catalog.createTable(name, path=location, source=fmt)
+    if schema is None:
+        spark.catalog.createTable(name, path=location, source=fmt)
+    else:
+        spark.catalog.createTable(name, path=location, source=fmt, schema=schema)
 
 
 def _same_schema(a, b) -> bool:

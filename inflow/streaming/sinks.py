@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from inflow.sinks.tables import register_table
 from inflow.streaming.triggers import apply_trigger
 
 
@@ -29,9 +30,11 @@ def stream_to_table(
     trigger: str = "availableNow",
     query_name: str | None = None,
     partition_by: list[str] | None = None,
+    name: str | None = None,
 ) -> StreamingQuery:
     """Start writing stream ``df`` to the table at ``location`` and return the
-    running query (the caller decides whether to wait on it)."""
+    running query (the caller decides whether to wait on it). With ``name``
+    the table's data folder is registered in the catalog as well."""
     writer = (
         df.writeStream.format(fmt)
         .outputMode(output_mode)
@@ -43,7 +46,10 @@ def stream_to_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer = apply_trigger(writer, trigger)
-    return writer.start()
+    query = writer.start()
+    if name:
+        register_table(df.sparkSession, name, data_dir(location), fmt, df.schema)
+    return query
 
 
 def stream_to_snapshot(

@@ -48,3 +48,11 @@ def test_bounded_lateness_dedupe_counts_copies_once(spark, scratch):
     counts = records_per_topic_hour(stream_record_files(spark, watched), late_bound="1 day")
     stream_to_snapshot(counts, target).awaitTermination()
     assert [r.records for r in spark.read.parquet(data_dir(target)).collect()] == [2]
+
+
+def test_stream_table_registered_by_name(spark, scratch):
+    watched = f"{scratch}/watched"
+    records(spark, [rec("a", 0, 1, 1)]).write.mode("append").parquet(watched)
+    stream_to_table(stream_record_files(spark, watched), f"{scratch}/named", name="streams.raw_named").awaitTermination()
+    spark.catalog.refreshTable("streams.raw_named")
+    assert spark.table("streams.raw_named").count() == 1
