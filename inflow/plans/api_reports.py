@@ -1,8 +1,9 @@
 """Reports over recorded API requests and responses.
 
-A response row recorded twice counts once. Both reports repartition the
-responses by request once; de-duplication per (request, attempt) and the
-per-request reduction then share that partitioning, so there is one shuffle.
+A response row recorded twice counts once: copies collapse in a partial
+aggregate per (request, attempt) before the per-request reduction, which is
+partial too, so neither many copies nor a request with many attempts ends up
+unreduced in one task.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ def latest_response_per_request(responses: DataFrame) -> DataFrame:
     """One row per request: attempts (highest attempt number), final status,
     fetched time and body of that attempt, whether it succeeded (status 200),
     and elapsed milliseconds summed over its distinct attempts."""
-    unique = responses.repartition("request_id").dropDuplicates(["request_id", "attempt"])
+    unique = responses.dropDuplicates(["request_id", "attempt"])
     last = unique.groupBy("request_id").agg(
         F.max("attempt").alias("attempts"),
         F.max_by(F.struct("status", "fetched_at", "body"), "attempt").alias("last"),

@@ -48,12 +48,9 @@ def offset_gap_report(records: DataFrame, block_size: int = 1 << 20) -> DataFram
     window over per-block minima and maxima.
     """
     block = F.floor(F.col("offset") / F.lit(block_size)).cast("bigint")
-    offsets = (
-        records.select("topic", "partition", "offset")
-        .withColumn("block", block)
-        .repartition("topic", "partition", "block")
-        .dropDuplicates(["topic", "partition", "block", "offset"])
-    )
+    # Copies collapse map-side (partial distinct) before any shuffle, so even a
+    # position copied a million times reaches one task as a handful of rows.
+    offsets = records.select("topic", "partition", "offset").distinct().withColumn("block", block)
     in_block = Window.partitionBy("topic", "partition", "block").orderBy("offset")
     inner = (
         offsets.withColumn("next", F.lead("offset").over(in_block))
