@@ -87,3 +87,19 @@ def test_csv_export_round_trip(spark, scratch):
     export_csv(df.repartition(3), f"{scratch}/csv")
     back = read_csv_export(spark, f"{scratch}/csv", df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.integers(0, 3), min_size=1, max_size=12))
+def test_split_appends_equal_one_write(spark, parts):
+    import tempfile
+
+    loc = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    rows = [(i, f"r{i % 3}", None, None) for i in range(len(parts))]
+    for k in sorted(set(parts)):
+        table_append(frame(spark, [r for r, p in zip(rows, parts) if p == k]), loc)
+    assert sorted(spark.read.parquet(loc).collect()) == sorted(frame(spark, rows).collect())
