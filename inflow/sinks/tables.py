@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from inflow.sinks.paths import holds_data
+from inflow.sinks.paths import holds_data, uri_path
 
 WRITE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
 
@@ -61,6 +61,9 @@ def register_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
     unless the name exists; no data is rewritten. ``schema`` is needed only
     when the location holds no data file yet."""
     if spark.catalog.tableExists(name):
+        current = table_location(spark, name)
+        if current is not None and uri_path(current).rstrip("/") != uri_path(location).rstrip("/"):
+            raise ValueError(f"table {name!r} is registered at {current}, not at {location}")
         return
     _ensure_database(spark, name)
     if schema is None:
@@ -69,6 +72,12 @@ def register_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
         spark.catalog.createTable(name, path=location, source=fmt, schema=schema)
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Where a catalog table keeps its data (one metadata row)."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == F.lit("Location")).collect()
+    return rows[0]["data_type"] if rows else None
+
+
 def _same_schema(a, b) -> bool:
     fa = [(f.name.lower(), f.dataType) for f in a.fields]
     fb = [(f.name.lower(), f.dataType) for f in b.fields]

@@ -103,3 +103,10 @@ def test_split_appends_equal_one_write(spark, parts):
     for k in sorted(set(parts)):
         table_append(frame(spark, [r for r, p in zip(rows, parts) if p == k]), loc)
     assert sorted(spark.read.parquet(loc).collect()) == sorted(frame(spark, rows).collect())
+
+
+def test_name_bound_to_another_location_raises(spark, scratch):
+    df = frame(spark, [(1, "a", None, None)])
+    table_create(df, f"{scratch}/first", "testdb.bound")
+    with pytest.raises(ValueError, match="registered at"):
+        table_create(df, f"{scratch}/second", "testdb.bound")
