@@ -62,8 +62,11 @@ def accepted_kinds(dt: T.DataType) -> list[str]:
 
 
 def parse_instant(text: Column) -> Column:
-    """ISO text to a timestamp; text without a zone is read as UTC."""
-    zoned = F.when(text.rlike(_ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
+    """ISO text to a timestamp; text without a zone is read as UTC. Surrounding
+    white space is ignored and a time without seconds (``10:00Z``) is accepted."""
+    trimmed = F.trim(text)
+    full = F.regexp_replace(trimmed, r"([T ]\d{2}:\d{2})(?=[Zz+-]|\s*(?i:utc|gmt)?$)", "$1:00")
+    zoned = F.when(full.rlike(_ZONE_SUFFIX), full).otherwise(F.concat(full, F.lit("Z")))
     return zoned.try_cast("timestamp")
 
 
