@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inflow.functions.names import map_columns
-from inflow.functions.payload import decode_json_payload
+from inflow.functions.payload import computed_once, decode_json_payload, typed_value
 from inflow.operators.flatten import col, flatten_if_nested
 
 Paths = str | Sequence[str]
@@ -56,9 +56,20 @@ def scan_json(
     gives a row of nulls. Undeclared fields are dropped and missing ones null.
     Then the frame is flattened by ``flatten`` (``auto``: only when a
     top-level column is a struct) and renamed by ``mapping``.
+
+    With a declared schema, whole files are split into records by Spark's
+    streaming JSON parser with every top-level field read as a VARIANT, then
+    typed by JSON kind like message payloads (a field of the wrong kind is
+    null); one field value of a record may hold up to 16 MiB.
     """
-    reader = _apply_schema(_read(spark), schema).option("multiLine", multi_line).option("timeZone", "UTC")
-    df = reader.json(_paths(paths))
+    if not multi_line:
+        df = scan_json_lines(spark, paths, schema)
+    elif schema is None:
+        df = _read(spark).option("multiLine", True).option("timeZone", "UTC").json(_paths(paths))
+    else:
+        as_variants = T.StructType([T.StructField(f.name, T.VariantType()) for f in schema.fields])
+        raw = _read(spark).schema(as_variants).option("multiLine", True).json(_paths(paths))
+        df = computed_once(raw, [], {f.name: typed_value(col(f.name), f.dataType) for f in schema.fields})
     df = flatten_if_nested(df, flatten)
     return map_columns(df, mapping)
 
@@ -75,7 +86,7 @@ def scan_json_lines(spark: SparkSession, paths: Paths, schema: T.StructType | No
     line that is not a JSON object gives a row of nulls. Without a schema,
     Spark's JSON reader infers one."""
     if schema is None:
-        return scan_json(spark, paths, None, multi_line=False, flatten="never")
+        return _read(spark).option("timeZone", "UTC").json(_paths(paths))
     lines = non_blank_lines(_read(spark).text(_paths(paths)))
     return decode_json_payload(lines, schema)
 

@@ -99,3 +99,10 @@ def test_json_lines_are_strict_about_kinds(spark, scratch):
     assert len(rows) == 3
     assert rows[0].name is None and rows[0].at is None and rows[0].n is None
     assert rows[2].name == "ok" and rows[2].at == dt.datetime(2026, 3, 1, 10, 0) and rows[2].n == 7
+
+
+def test_json_array_files_are_strict_about_kinds(spark, scratch):
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("at", T.TimestampType())])
+    write(f"{scratch}/w/a.json", b'[{"name": 5, "at": 1772359200}, {"name": "ok", "at": "2026-03-01T10:00:00Z", "extra": 1}]')
+    rows = sorted(scan_json(spark, f"{scratch}/w", schema).collect(), key=lambda r: str(r.name))
+    assert [(r.name, r.at) for r in rows] == [(None, None), ("ok", dt.datetime(2026, 3, 1, 10, 0))]
