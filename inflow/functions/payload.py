@@ -70,9 +70,10 @@ def parse_instant(text: Column) -> Column:
     return zoned.try_cast("timestamp")
 
 
-def typed_value(v: Column, dt: T.DataType) -> Column:
-    """Convert variant ``v`` to ``dt`` when its JSON kind fits, else null."""
-    kind = json_kind(v)
+def typed_value(v: Column, dt: T.DataType, kind: Column | None = None) -> Column:
+    """Convert variant ``v`` to ``dt`` when its JSON kind fits, else null.
+    ``kind`` may pass the already computed ``json_kind(v)``."""
+    kind = json_kind(v) if kind is None else kind
     fits = kind.isin(accepted_kinds(dt))
     if isinstance(dt, T.StructType):
         fields = [typed_value(member(v, f.name), f.dataType).alias(f.name) for f in dt.fields]
@@ -114,19 +115,6 @@ def with_parsed_payload(df: DataFrame, value_col: str = "value", name: str = PAR
     return df.withColumn(name, parse_payload(F.col(value_col)))
 
 
-def payload_columns(v: Column, schema: T.StructType) -> list[Column]:
-    """One typed column per declared field; all null unless ``v`` is a JSON object."""
-    is_object = json_kind(v) == F.lit("OBJECT")
-    return [F.when(is_object, typed_value(member(v, f.name), f.dataType)).alias(f.name) for f in schema.fields]
-
-
-def _typed_with_kind(m: Column, kind: Column, dt: T.DataType) -> Column:
-    fits = kind.isin(accepted_kinds(dt))
-    if isinstance(dt, (T.StructType, T.ArrayType, T.MapType, T.TimestampType, T.TimestampNTZType, T.DateType)):
-        return typed_value(m, dt)
-    return F.when(fits, F.try_variant_get(m, "$", dt.simpleString()))
-
-
 def decode_json_payload(
     df: DataFrame,
     schema: T.StructType,
@@ -162,7 +150,7 @@ def decode_json_payload(
         *[json_kind(F.col(f"__inflow_m{i}")).alias(f"__inflow_k{i}") for i in range(n)],
     )
     values = {
-        f.name: F.when(F.col("__inflow_obj"), _typed_with_kind(F.col(f"__inflow_m{i}"), F.col(f"__inflow_k{i}"), f.dataType))
+        f.name: F.when(F.col("__inflow_obj"), typed_value(F.col(f"__inflow_m{i}"), f.dataType, F.col(f"__inflow_k{i}")))
         for i, f in enumerate(schema.fields)
     }
     decoded = computed_once(kinds, list(carry), values)
