@@ -44,14 +44,15 @@ def ingest_files(
     multi_line: bool = True,
 ) -> LoadSummary:
     """Load ``files`` into the table at ``location`` by the feed's load mode
-    (``incremental`` appends) and register it under the feed's target name.
-    Rows read and rows written are both counted in the writing job itself."""
+    (``incremental`` appends) and, when ``name`` is given (usually the feed's
+    target table), register it under that name. Rows read and rows written
+    are both counted in the writing job itself."""
     read = Observation()
     df = read_feed_files(spark, files, spec, multi_line).observe(read, F.count(F.lit(1)).alias("rows"))
     load_mode = mode or spec.load_mode
     if load_mode == "incremental":
         load_mode = "append"
-    summary = write_table(standardize_columns(df), location, load_mode, name or spec.target_table, fmt)
+    summary = write_table(standardize_columns(df), location, load_mode, name, fmt)
     if summary.rows_written is not None:
         summary.rows_read = read.get.get("rows")
     return summary
