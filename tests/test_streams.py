@@ -56,3 +56,26 @@ def test_stream_table_registered_by_name(spark, scratch):
     stream_to_table(stream_record_files(spark, watched), f"{scratch}/named", name="streams.raw_named").awaitTermination()
     spark.catalog.refreshTable("streams.raw_named")
     assert spark.table("streams.raw_named").count() == 1
+
+
+def test_stream_with_quarantine_splits_and_survives_restart(spark, scratch):
+    from inflow.config import FeedSpec
+    from inflow.plans.kafka import ingest_kafka_with_quarantine
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("event_id", T.StringType()), T.StructField("n", T.LongType())])
+    spec = FeedSpec("ev", "kafka", "json", False, ",", schema, None, "raw.ev", "append", None, None, "availableNow")
+    watched = f"{scratch}/watched"
+
+    def batch(rows):
+        # Payloads made up for the test, some of them undecodable.
+        return records(spark, [(b"k", v, "t", 0, i, dt.datetime(2026, 3, 1), 0) for i, v in rows])
+
+    batch([(1, b'{"event_id": "a", "n": 1}'), (2, b"{cut"), (3, None)]).write.mode("append").parquet(watched)
+    ingest_kafka_with_quarantine(stream_record_files(spark, watched), spec, f"{scratch}/ev", f"{scratch}/bad").awaitTermination()
+    batch([(4, b'{"event_id": "b", "n": "2"}'), (5, b'{"n": 3}')]).write.mode("append").parquet(watched)
+    ingest_kafka_with_quarantine(stream_record_files(spark, watched), spec, f"{scratch}/ev", f"{scratch}/bad").awaitTermination()
+    events = sorted((r.event_id, r.n, r.kafka_topic) for r in spark.read.parquet(data_dir(f"{scratch}/ev")).collect())
+    assert events == [("a", 1, "t"), ("b", None, "t")]
+    bad = sorted((r.offset, r.reason) for r in spark.read.parquet(data_dir(f"{scratch}/bad")).collect())
+    assert bad == [(2, "not_json"), (3, "null_value"), (5, "no_event_id")]
