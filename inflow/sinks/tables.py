@@ -133,13 +133,16 @@ def write_table(
             if name:
                 register_table(spark, name, location, fmt)
             return LoadSummary(name, location, mode, False, 0)
+    elif mode != "overwrite":
+        # No data file yet (absent or empty folder): writing is creating.
+        mode = "append"
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
-    rows = obs.get.get("rows") if obs is not None else None
+    rows = obs.get.get("rows")
     if name:
         register_table(spark, name, location, fmt)
         spark.catalog.refreshTable(name)

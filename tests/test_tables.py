@@ -110,3 +110,9 @@ def test_name_bound_to_another_location_raises(spark, scratch):
     table_create(df, f"{scratch}/first", "testdb.bound")
     with pytest.raises(ValueError, match="registered at"):
         table_create(df, f"{scratch}/second", "testdb.bound")
+
+
+def test_create_into_an_empty_folder(spark, scratch):
+    os.makedirs(f"{scratch}/empty_target")
+    s = table_create(frame(spark, [(1, "a", None, None)]), f"{scratch}/empty_target", "testdb.from_empty")
+    assert s.created and spark.table("testdb.from_empty").count() == 1
