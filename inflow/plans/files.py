@@ -88,7 +88,8 @@ def stream_feed_files(spark: SparkSession, folder: str, spec: FeedSpec, archive:
     (``cleanSource=archive``); it does so a batch behind, so the last files
     of a run stay in place until the next one."""
     fmt = (spec.src_format or "").lower()
-    base = spark.readStream
+    # Landing folders nest by date; take every file below the folder.
+    base = spark.readStream.option("recursiveFileLookup", "true")
     if archive:
         base = base.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     if fmt == "json" and spec.schema is not None:
