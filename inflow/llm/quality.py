@@ -128,13 +128,6 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.crc32(F.col(id_col).cast("string")) % 3 == 1
 
 
-def quality_filter(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The rows of ``docs`` that the classifier accepts, with their columns as they are."""
-    labels = read_table(spark, tables_dir, "labels").where(~held_out())
-    model = fit_quality(docs, labels)
-    return docs.where(quality_score(F.col("text"), model) >= 0.5)
-
-
 def run_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document by a model fitted to the labelled ones outside the held-out third."""
     docs = read_table(spark, tables_dir, "documents")

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+#: Tables of up to so many bytes, as JSON, are sent to every executor.
+LOOKUP_BYTES = 32 << 20
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's checkpoint folder and read back, so that
-    later steps neither recompute it nor depend on one executor's disk.
 
-    The folder is ``spark.checkpoint.dir``. A session on one machine that names
-    none gets a fresh temporary folder; on a cluster a missing setting raises,
-    because executors could not see each other's files.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results, which all executors can reach.
+
+    It is ``spark.checkpoint.dir``. A session on one machine that names none gets a
+    fresh temporary folder; on a cluster a missing setting raises, because
+    executors could not see each other's files.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
         folder = context.getConf().get("spark.checkpoint.dir")
         if not folder:
@@ -23,4 +27,26 @@ def stored(df: DataFrame) -> DataFrame:
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="checkpoints-")
         context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that later steps
+    neither recompute it nor depend on one executor's disk."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to a new place in the shared folder and read back."""
+    path = f"{shared_folder(df.sparkSession)}/{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def lookup(df: DataFrame) -> DataFrame:
+    """``df`` stored, and marked for broadcast if its measured size is at most
+    ``LOOKUP_BYTES``; a larger one is joined by shuffling both sides."""
+    df = stored(df)
+    size = df.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(df) if (size or 0) <= LOOKUP_BYTES else df
