@@ -14,18 +14,12 @@ from pyspark.sql import functions as F
 from inflow.llm.line_templates import drop_recurring_lines
 from inflow.llm.near_copies import near_copies
 from inflow.llm.piece_encoding import default_model, encode_documents
-from inflow.llm.quality import fit_quality, held_out, quality_score
+from inflow.llm.quality import quality_filter
 from inflow.llm.source_mix import mix_sources
 from inflow.llm.storage import lookup, saved
 from inflow.sources.catalog import read_table
 
 
-def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    model = fit_quality(docs, read_table(spark, tables_dir, "labels").where(~held_out()))
-    return docs.where(quality_score(F.col("text"), model) >= 0.5)
-
-
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without lines whose template recurs across them."""
     return drop_recurring_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -52,7 +46,7 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("quality classifier", keep_good),
+    ("quality classifier", quality_filter),
     ("line dedup", drop_boilerplate),
     ("SimHash near-dedup", keep_one_of_near_copies),
     ("mixing sources to target weights", mix),

@@ -26,43 +26,43 @@ def _leaf(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per line: ``id``, ``line``, its ``leaf``, and the leaf ``beside`` it: that of
-    the line before or, for a first line, the one after."""
+    """One row per line: ``id``, ``line``, its ``leaf``, and the ``setting`` it stands in:
+    the smallest leaf of its document, which copies of a document share."""
     leaves = docs.select(F.col(id_col).alias("id"), F.split(text_col, "\n").alias("lines")).withColumn("leaves", F.transform("lines", _leaf))
-    beside = F.concat(F.slice("leaves", 2, 1), F.slice("leaves", 1, F.greatest(F.size("leaves") - 1, F.lit(0))))
-    return leaves.select("id", F.inline(F.arrays_zip("lines", "leaves", beside.alias("beside")))).toDF("id", "line", "leaf", "beside")
+    return leaves.select("id", F.array_min("leaves").alias("setting"), F.inline(F.arrays_zip("lines", "leaves"))).toDF(
+        "id", "setting", "line", "leaf")
 
 
 def recurring_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_places: int = 3, least_fixed: float = 0.8
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_settings: int = 3, least_fixed: float = 0.8
 ) -> DataFrame:
     """Lines whose template recurs across documents: their hash as ``line``, ``template``
     and ``first``, the smallest id of a document that holds the template.
 
-    Recurrence counts places, which are different neighbouring lines: a passage that
-    was put into many documents stands at many places, while the lines of a copied
-    document stand at one however often it was copied. A template needs
-    ``least_places`` of them, and ``least_fixed`` of its tokens must recur.
+    Recurrence counts settings, not documents: a passage that was put into many
+    documents stands in many settings, while the lines of a copied document stand in
+    one, however often it was copied. A template needs ``least_settings`` of them, and
+    ``least_fixed`` of its tokens must recur.
     """
     seen = stored(
         _lines(docs, id_col, text_col).where(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) >= LEAST_TOKENS - 1)
-        .groupBy("leaf", F.xxhash64("line").alias("line"), "beside").agg(F.min("id").alias("first"))
+        .groupBy("leaf", F.xxhash64("line").alias("line"), "setting").agg(F.min("id").alias("first"))
     )
     shared = lookup(
-        seen.select("leaf", "beside").distinct().groupBy("leaf").count().where(F.col("count") >= least_places).select("leaf")
+        seen.select("leaf", "setting").distinct().groupBy("leaf").count().where(F.col("count") >= least_settings).select("leaf")
     )
     places = seen.join(shared, "leaf", "left_semi")
     texts = (
         _lines(docs, id_col, text_col).select("leaf", "line").join(shared, "leaf", "left_semi")
         .groupBy("leaf", F.xxhash64("line").alias("hash")).agg(F.first("line").alias("line"))
     )
-    counted = places.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("places")).withColumnsRenamed({"leaf": "in", "line": "of"})
+    counted = places.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("settings")).withColumnsRenamed({"leaf": "in", "line": "of"})
     tokens = stored(
         texts.join(counted, (F.col("leaf") == F.col("in")) & (F.col("hash") == F.col("of")))
-        .select("leaf", "hash", "places", F.posexplode(F.split("line", " ")).alias("at", "token"))
+        .select("leaf", "hash", "settings", F.posexplode(F.split("line", " ")).alias("at", "token"))
         .withColumn("token", F.xxhash64("token"))
     )
-    fixed = tokens.groupBy("leaf", "at", "token").agg(F.sum("places").alias("n")).where(F.col("n") >= least_places).drop("n")
+    fixed = tokens.groupBy("leaf", "at", "token").agg(F.sum("settings").alias("n")).where(F.col("n") >= least_settings).drop("n")
     templates = (
         tokens.join(fixed.withColumn("fixed", F.lit(1)), ["leaf", "at", "token"], "left")
         .groupBy("leaf", "hash").agg(
@@ -71,11 +71,11 @@ def recurring_lines(
         .where(F.col("share") >= least_fixed)
         .select(F.col("hash").alias("line"), F.xxhash64("leaf", "sum").alias("template"))
     )
-    held = places.select("line", "beside", "first").join(templates, "line")
+    held = places.select("line", "setting", "first").join(templates, "line")
     recurring = (
-        held.groupBy("template", "beside").agg(F.min("first").alias("first"))
-        .groupBy("template").agg(F.count(F.lit(1)).alias("places"), F.min("first").alias("first"))
-        .where(F.col("places") >= least_places)
+        held.groupBy("template", "setting").agg(F.min("first").alias("first"))
+        .groupBy("template").agg(F.count(F.lit(1)).alias("settings"), F.min("first").alias("first"))
+        .where(F.col("settings") >= least_settings)
     )
     return templates.join(recurring, "template").select("line", "template", "first")
 
