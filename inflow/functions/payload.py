@@ -14,7 +14,7 @@ time zone is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,9 +26,26 @@ _NUMBER_KINDS = _INTEGER_KINDS + ["DECIMAL", "FLOAT", "DOUBLE"]
 _ZONE_SUFFIX = r"(?i)(z|[+-]\d{2}(:?\d{2}(:?\d{2})?)?|\s*utc|\s*gmt)$"
 
 
+#: A text longer than this that does not parse may just be too large for a VARIANT.
+LARGEST_TEXT = 100 << 20
+
+
 def parse_payload(value: Column) -> Column:
-    """Parse a binary or text column as JSON into a VARIANT; invalid JSON gives null."""
-    return F.try_parse_json(value.cast("string"))
+    """Parse a binary or text column as JSON into a VARIANT; what is not one
+    complete JSON value gives null.
+
+    Spark's parser stops after the first value and ignores what follows, so the
+    text is parsed as the first of two array elements, the second being its own
+    hash: text after the value leaves the hash in another place. Of members with
+    the same name the last counts. A text over ``LARGEST_TEXT`` bytes that does not
+    parse raises, since it may be valid but too large.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = value.cast("string")
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    too_large = F.when(F.octet_length(text) > LARGEST_TEXT, F.raise_error(F.lit("a JSON text is invalid or too large to parse")).cast("string"))
+    ends = F.try_variant_get(both, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(ends, F.try_variant_get(both, "$[0]", "variant")).when(too_large.isNotNull(), F.lit(None))
 
 
 def json_kind(v: Column) -> Column:

@@ -18,7 +18,7 @@ def latest_response_per_request(responses: DataFrame) -> DataFrame:
     """One row per request: attempts (highest attempt number), final status,
     fetched time and body of that attempt, whether it succeeded (status 200),
     and elapsed milliseconds summed over its distinct attempts."""
-    unique = responses.dropDuplicates(["request_id", "attempt"])
+    unique = responses.distinct()
     last = unique.groupBy("request_id").agg(
         F.max("attempt").alias("attempts"),
         F.max_by(F.struct("status", "fetched_at", "body"), "attempt").alias("last"),

@@ -6,6 +6,7 @@ checkpoint replaces the archive as the record of what was read."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +21,27 @@ from inflow.sources.files import non_blank_lines, scan_csv, scan_files, scan_jso
 from inflow.streaming.sinks import stream_to_table
 
 
-def read_feed_files(spark: SparkSession, files: Sequence[str], spec: FeedSpec, multi_line: bool = True) -> DataFrame:
+#: Names of files that hold one JSON document per line.
+LINE_FILES = (".jsonl", ".ndjson", ".jsonl.gz", ".ndjson.gz")
+
+
+def read_feed_files(spark: SparkSession, files: Sequence[str], spec: FeedSpec, multi_line: bool | None = None) -> DataFrame:
     """The feed's files as a frame: declared schema, flattening (JSON, only
-    when a top-level column is a struct) and mapping, not yet standardized."""
+    when a top-level column is a struct) and mapping, not yet standardized.
+
+    ``multi_line`` tells whether a record may span lines. By default CSV records
+    may, and a JSON file is read whole unless its name says that it holds JSON
+    Lines (``LINE_FILES``); one load may mix both."""
     fmt = (spec.src_format or "").lower()
     if fmt == "csv":
-        return scan_csv(spark, files, spec.schema, spec.header, spec.delimiter, spec.mapping)
+        return scan_csv(spark, files, spec.schema, spec.header, spec.delimiter, spec.mapping, multi_line=multi_line is not False)
     if fmt == "json":
-        return scan_json(spark, files, spec.schema, spec.mapping, multi_line=multi_line)
+        whole = {f: not f.lower().endswith(LINE_FILES) if multi_line is None else multi_line for f in files}
+        frames = [
+            scan_json(spark, [f for f in files if whole[f] == layout], spec.schema, spec.mapping, multi_line=layout)
+            for layout in sorted(set(whole.values()))
+        ]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     if fmt == "text":
         return map_columns(scan_text(spark, files), spec.mapping)
     return scan_files(spark, files, fmt, spec.schema, spec.header, spec.delimiter, spec.mapping)
@@ -41,7 +55,7 @@ def ingest_files(
     mode: str | None = None,
     name: str | None = None,
     fmt: str = "parquet",
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> LoadSummary:
     """Load ``files`` into the table at ``location`` by the feed's load mode
     (``incremental`` appends) and, when ``name`` is given (usually the feed's
@@ -67,7 +81,7 @@ def ingest_landing(
     mode: str | None = None,
     name: str | None = None,
     fmt: str = "parquet",
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> ArchivedLoad:
     """Load the files now in ``landing`` and archive exactly those. A run with
     no new files writes nothing, so a rerun after archiving changes nothing."""

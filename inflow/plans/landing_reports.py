@@ -32,7 +32,7 @@ def landing_area_inventory(landed: DataFrame) -> DataFrame:
     per_path = landed.groupBy("feed", "path").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("size_bytes").alias("bytes"),
-        F.sum((F.col("content") == F.lit("")).cast("bigint")).alias("empty"),
+        F.sum((F.col("size_bytes") == 0).cast("bigint")).alias("empty"),
         F.min("arrived_at").alias("t0"),
         F.max("arrived_at").alias("t1"),
     )

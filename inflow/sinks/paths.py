@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
@@ -25,31 +26,33 @@ def _hidden(uri_path: str, root_path: str) -> bool:
     return any(part.startswith((".", "_")) for part in rel.split("/") if part)
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """All data files under ``folder`` (recursively), skipping hidden and
-    underscore-prefixed names below it as Spark's readers do. Empty when absent."""
+def _data_files(spark: SparkSession, folder: str) -> Iterator[str]:
     fs, path = fs_path(spark, folder)
     if not fs.exists(path):
-        return []
+        return
     root = fs.makeQualified(path).toUri().getPath()
     it = fs.listFiles(path, True)
-    out = []
     while it.hasNext():
         p = it.next().getPath()
         if not _hidden(p.toUri().getPath(), root):
-            out.append(p.toString())
-    return sorted(out)
+            yield p.toString()
+
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """All data files under ``folder`` (recursively), skipping hidden and
+    underscore-prefixed names below it as Spark's readers do. Empty when absent."""
+    return sorted(_data_files(spark, folder))
 
 
 def holds_data(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` holds at least one data file (an absent or empty
-    folder holds no table)."""
+    folder holds no table); looks no further than the first one."""
     fs, path = fs_path(spark, location)
     if not fs.exists(path):
         return False
     if fs.isFile(path):
         return True
-    return bool(list_files(spark, location))
+    return next(_data_files(spark, location), None) is not None
 
 
 def uri_path(location: str) -> str:

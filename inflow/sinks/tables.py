@@ -10,6 +10,7 @@ one writer per table is assumed.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,13 @@ def register_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
         spark.catalog.createTable(name, path=location, source=fmt)
     else:
         spark.catalog.createTable(name, path=location, source=fmt, schema=schema)
+    find_partitions(spark, name)
+
+
+def find_partitions(spark: SparkSession, name: str) -> None:
+    """Tell the catalog of partition folders written since it last looked."""
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:
@@ -79,18 +87,14 @@ def table_location(spark: SparkSession, name: str) -> str | None:
 
 
 def _same_schema(a, b) -> bool:
-    fa = [(f.name.lower(), f.dataType) for f in a.fields]
-    fb = [(f.name.lower(), f.dataType) for f in b.fields]
-    return fa == fb
+    """Whether both have the same columns, whatever their order and whether they may hold nulls."""
+    fa, fb = ({f.name.lower(): f.dataType.simpleString() for f in s.fields} for s in (a, b))
+    return fa == fb and len(a.fields) == len(b.fields)
 
 
 def _reads_from(df: DataFrame, location: str) -> bool:
-    loc = location.rstrip("/")
-    try:
-        files = df.inputFiles()
-    except Exception:
-        return False
-    return any(f.split("://", 1)[-1].startswith(loc.split("://", 1)[-1]) for f in files)
+    folder = unquote(uri_path(location)).rstrip("/") + "/"
+    return any((unquote(uri_path(f)) + "/").startswith(folder) for f in df.inputFiles())
 
 
 def write_table(
@@ -145,6 +149,7 @@ def write_table(
     rows = obs.get.get("rows")
     if name:
         register_table(spark, name, location, fmt)
+        find_partitions(spark, name)
         spark.catalog.refreshTable(name)
     return LoadSummary(name, location, mode, not exists, rows)
 

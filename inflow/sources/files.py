@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inflow.functions.names import map_columns
-from inflow.functions.payload import computed_once, decode_json_payload, typed_value
+from inflow.functions.payload import computed_once, decode_json_payload, parse_instant, typed_value
 from inflow.operators.flatten import col, flatten_if_nested
 
 Paths = str | Sequence[str]
@@ -30,10 +30,10 @@ def _paths(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def _read(spark: SparkSession):
+def _read(spark: SparkSession, options: Mapping[str, str] | None = None):
     """A reader that takes every file below a folder (landing folders nest by
-    date), without partition inference."""
-    return spark.read.option("recursiveFileLookup", "true")
+    date), without partition inference. The caller's ``options`` go before others."""
+    return spark.read.option("recursiveFileLookup", "true").options(**(options or {}))
 
 
 def _apply_schema(reader, schema):
@@ -133,7 +133,7 @@ def scan_csv(
     if schema is None:
         raw = csv_reader(spark, header, delimiter, multi_line).csv(files)
         types = infer_csv_types(raw)
-        df = raw.select(*[col(c).cast(t).alias(c) for c, t in types])
+        df = raw.select(*[(instant(col(c)) if t == "timestamp" else col(c).cast(t)).alias(c) for c, t in types])
     else:
         read_schema = schema
         if corrupt_column:
@@ -145,6 +145,13 @@ def scan_csv(
 
 
 _INT_TEXT = r"^\s*[+-]?\d+\s*$"
+_NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+_DATE_TEXT = r"^\s*\d{4}-\d{1,2}-\d{1,2}"
+
+
+def instant(text):
+    """A date, or a date and time, as a timestamp; without a zone it is in UTC."""
+    return F.coalesce(parse_instant(text), parse_instant(F.concat(F.trim(text), F.lit(" 00:00:00"))))
 
 
 def csv_type_flags(raw: DataFrame) -> DataFrame:
@@ -159,8 +166,8 @@ def csv_type_flags(raw: DataFrame) -> DataFrame:
         fits = {
             "int": is_int & v.try_cast("int").isNotNull(),
             "bigint": is_int & v.try_cast("bigint").isNotNull(),
-            "double": v.try_cast("double").isNotNull(),
-            "timestamp": v.try_cast("timestamp").isNotNull(),
+            "double": v.rlike(_NUMBER_TEXT) & v.try_cast("double").isNotNull(),
+            "timestamp": v.rlike(_DATE_TEXT) & instant(v).isNotNull(),
         }
         for t, ok in fits.items():
             aggs.append(F.bool_and(~present | ok).alias(f"{i}_{t}"))

@@ -2,9 +2,8 @@
 
 Each record position counts once: a streaming ``dropDuplicates`` on (topic,
 partition, offset) keeps the positions seen in the state store (use the
-RocksDB provider for large logs). By default no watermark is set, so no
-record is ever dropped as late; the price is state that grows with the
-distinct positions. ``late_bound`` trades that for bounded state.
+RocksDB provider for large logs). No watermark is set, so no record is
+ever dropped as late; the price is state that grows with the distinct positions.
 """
 
 from __future__ import annotations
@@ -17,22 +16,9 @@ from inflow.functions.payload import decode_json_payload
 from inflow.operators.dedupe import RECORD_KEY
 
 
-def unique_positions(records: DataFrame, late_bound: str | None = None) -> DataFrame:
-    """Each (topic, partition, offset) once.
-
-    By default every position seen stays in state, so the result is exact
-    whatever the delay of a copy. With ``late_bound`` (such as ``"2 days"``)
-    copies are only matched within that delay of the record time and state is
-    dropped after it: bounded state, for logs where replays arrive within it.
-    """
-    if late_bound is None:
-        return records.dropDuplicates(RECORD_KEY)
-    return records.withWatermark("timestamp", late_bound).dropDuplicatesWithinWatermark(RECORD_KEY)
-
-
-def records_per_topic_hour(records: DataFrame, late_bound: str | None = None) -> DataFrame:
+def records_per_topic_hour(records: DataFrame) -> DataFrame:
     """Distinct records per topic and whole UTC hour of record time."""
-    unique = unique_positions(records.select(*RECORD_KEY, "timestamp"), late_bound)
+    unique = records.select(*RECORD_KEY, "timestamp").dropDuplicates(RECORD_KEY)
     counted = unique.groupBy("topic", F.window("timestamp", "1 hour")).agg(F.count(F.lit(1)).alias("records"))
     return counted.select(
         "topic", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "records"
@@ -40,18 +26,18 @@ def records_per_topic_hour(records: DataFrame, late_bound: str | None = None) ->
 
 
 def payment_totals_per_hour(
-    records: DataFrame, schema: T.StructType, topic: str = "store.payment", late_bound: str | None = None
+    records: DataFrame, schema: T.StructType, topic: str = "store.payment"
 ) -> DataFrame:
     """Captured payments per currency and UTC hour of event time: count and
-    exact decimal total, each record position counted once."""
-    unique = unique_positions(records.where(F.col("topic") == F.lit(topic)), late_bound)
-    events = decode_json_payload(unique, schema)
+    exact decimal total, each record position counted once. Payloads are decoded and
+    narrowed before copies meet, so that none is shuffled."""
+    events = decode_json_payload(records.where(F.col("topic") == F.lit(topic)), schema, carry=RECORD_KEY)
     captured = events.where(
         (F.col("type") == F.lit("payment_captured"))
         & F.col("amount").isNotNull()
         & F.col("currency").isNotNull()
         & F.col("event_ts").isNotNull()
-    )
+    ).select(*RECORD_KEY, "currency", "event_ts", "amount").dropDuplicates(RECORD_KEY)
     totals = captured.groupBy("currency", F.window("event_ts", "1 hour")).agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount_total")
     )

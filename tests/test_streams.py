@@ -39,13 +39,13 @@ def test_kafka_options_pass_security_through():
     opts = kafka_options("b1:9093,b2:9093", ["t1", "t2"], "group", {"truststore": "/ts.jks", "truststore_password": "made-up"})
     assert opts["subscribe"] == "t1,t2" and opts["startingOffsets"] == "earliest"
     assert opts["kafka.group.id"] == "group" and opts["kafka.ssl.truststore.location"] == "/ts.jks"
-    assert opts["kafka.security.protocol"] == "SSL" and opts["kafka.ssl.protocol"] == "TLSv1.2"
+    assert opts["kafka.security.protocol"] == "SSL" and opts["kafka.ssl.protocol"] == opts["kafka.ssl.enabled.protocols"] == "TLSv1.2"
 
 
 def test_bounded_lateness_dedupe_counts_copies_once(spark, scratch):
     watched, target = f"{scratch}/watched", f"{scratch}/bounded"
     records(spark, [rec("a", 0, 1, 1), rec("a", 0, 1, 1), rec("a", 0, 2, 1)]).write.mode("append").parquet(watched)
-    counts = records_per_topic_hour(stream_record_files(spark, watched), late_bound="1 day")
+    counts = records_per_topic_hour(stream_record_files(spark, watched))
     stream_to_snapshot(counts, target).awaitTermination()
     assert [r.records for r in spark.read.parquet(data_dir(target)).collect()] == [2]
 
