@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from inflow.sources.catalog import read_table
@@ -30,7 +32,7 @@ class PieceEncoder:
     model (no begin or end ids, no sampling)."""
 
     #: Words remembered between batches; beyond it the memory starts anew.
-    REMEMBERED_WORDS = 400_000
+    REMEMBERED_WORDS = 250_000
 
     def __init__(self, model: bytes):
         self.processor = sp = SentencePieceProcessor(model_proto=model)
@@ -75,7 +77,7 @@ class PieceEncoder:
         self.pair_keys, self.pair_ranks, self.pair_ids = (np.array(x, dtype=np.int64) for x in zip(*sorted(pairs)))
         inner = "".join(sorted({c for p in long for c in p} - {SPACE}))
         self.words = re.compile(f"{SPACE}*[{re.escape(inner)}]+|{SPACE}+|.", re.DOTALL).findall
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and id of the piece that each pair of neighbours makes."""
@@ -139,9 +141,9 @@ class PieceEncoder:
             if len(self.known) + len(new) > self.REMEMBERED_WORDS:
                 self.known = {}
                 new = list(set(chain.from_iterable(split)))
-            self.known.update(zip(new, self._merged(new)))
+            self.known.update(zip(new, (np.array(ids, dtype=np.int32).tobytes() for ids in self._merged(new))))
         known = self.known.__getitem__
-        return [list(chain.from_iterable(map(known, words))) for words in split]
+        return [np.frombuffer(b"".join(map(known, words)), dtype=np.int32).tolist() for words in split]
 
     def decode(self, ids: list[int]) -> str:
         return self.processor.decode(ids)
@@ -152,34 +154,32 @@ def encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def encoded(text: str | Column, model_path: str) -> Column:
-    """A struct of ``ids`` (array of int) and ``decoded`` (their text) for each text;
-    a null or empty text has no ids and an empty ``decoded``.
+#: Rows that are encoded, and passed on, at a time.
+ROWS = 256
+
+
+def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col``, ``ids`` and ``decoded`` (the text of the ids) of every row of ``docs``,
+    repeated rows included; a null or empty text has no ids and an empty ``decoded``.
 
     The model file, of a fixed size, is read here and broadcast.
     """
     with open(model_path, "rb") as f:
-        model = SparkSession.active().sparkContext.broadcast(f.read())
+        model = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
-    def encode_texts(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = encoder(model.value)
-        id_parts, decoded, sizes = [], [], [0]
-        for start in range(0, len(texts), 256):
-            for ids in pieces.encode(texts[start : start + 256].to_pylist()):
-                decoded.append(pieces.decode(ids) if ids else "")
-                id_parts.append(np.array(ids, dtype=np.int32))
-                sizes.append(len(ids))
-        flat = np.concatenate([np.zeros(0, np.int32), *id_parts])
-        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(flat))
-        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
-
-    return encode_texts(F.coalesce(text, F.lit("")))
-
-
-def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``ids`` and ``decoded`` of every row of ``docs``, repeated rows included."""
-    return docs.select(F.col(id_col), encoded(F.col(text_col), model_path).alias("pieces")).select(id_col, "pieces.*")
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):
+                rows = batch.slice(start, ROWS)
+                ids = pieces.encode(rows["text"].to_pylist())
+                decoded = [pieces.decode(i) if i else "" for i in ids]
+                columns = [rows["id"], pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "ids", "decoded"])
+
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    schema = StructType([rows.schema["id"], StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
+    return rows.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
 
 
 def digest_encodings(encodings: DataFrame, id_col: str = "doc_id") -> DataFrame:
