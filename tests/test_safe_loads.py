@@ -56,3 +56,17 @@ def test_requests_spread_over_tasks_and_keep_their_parameters_secret(spark):
 def test_text_that_only_resembles_numbers_and_times_stays_text(spark):
     raw = spark.createDataFrame([("12d", "10:30", "1.5", "2026-03-01")], "a string, b string, c string, d string")
     assert infer_csv_types(raw) == [("a", "string"), ("b", "string"), ("c", "double"), ("d", "timestamp")]
+
+
+def test_good_records_reach_the_events_table(spark, scratch):
+    from datetime import datetime
+
+    from inflow.plans.kafka import load_records_with_quarantine
+
+    when = datetime(2026, 3, 1)
+    rows = [(b'{"event_id": "e1"}', "t", 0, 1, when), (b"{cut", "t", 0, 2, when), (None, "t", 0, 3, when)]
+    records = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long, timestamp timestamp")
+    spec = FeedSpec("x", "kafka", "json", False, ",", T.StructType().add("event_id", "string"), None, "t", "append", None, None, None)
+    load_records_with_quarantine(records, spec, f"{scratch}/events", f"{scratch}/bad")
+    assert [r.event_id for r in spark.read.parquet(f"{scratch}/events").collect()] == ["e1"]
+    assert {(r.offset, r.reason) for r in spark.read.parquet(f"{scratch}/bad").collect()} == {(2, "not_json"), (3, "null_value")}
