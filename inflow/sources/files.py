@@ -47,6 +47,7 @@ def scan_json(
     mapping: Mapping[str, str] | None = None,
     multi_line: bool = True,
     flatten: str = "auto",
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read JSON documents.
 
@@ -63,12 +64,12 @@ def scan_json(
     null); one field value of a record may hold up to 16 MiB.
     """
     if not multi_line:
-        df = scan_json_lines(spark, paths, schema)
+        df = scan_json_lines(spark, paths, schema, options)
     elif schema is None:
-        df = _read(spark).option("multiLine", True).option("timeZone", "UTC").json(_paths(paths))
+        df = _read(spark, {"multiLine": "true", "timeZone": "UTC", **(options or {})}).json(_paths(paths))
     else:
         as_variants = T.StructType([T.StructField(f.name, T.VariantType()) for f in schema.fields])
-        raw = _read(spark).schema(as_variants).option("multiLine", True).json(_paths(paths))
+        raw = _read(spark, {"multiLine": "true", **(options or {})}).schema(as_variants).json(_paths(paths))
         df = computed_once(raw, [], {f.name: typed_value(col(f.name), f.dataType) for f in schema.fields})
     df = flatten_if_nested(df, flatten)
     return map_columns(df, mapping)
@@ -78,7 +79,9 @@ def non_blank_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("value").rlike(r"^\s*$"))
 
 
-def scan_json_lines(spark: SparkSession, paths: Paths, schema: T.StructType | None = None) -> DataFrame:
+def scan_json_lines(
+    spark: SparkSession, paths: Paths, schema: T.StructType | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """JSON Lines into nested rows, one per non-blank line, without flattening.
 
     With a declared schema, each line is decoded like a message payload: a
@@ -86,8 +89,8 @@ def scan_json_lines(spark: SparkSession, paths: Paths, schema: T.StructType | No
     line that is not a JSON object gives a row of nulls. Without a schema,
     Spark's JSON reader infers one."""
     if schema is None:
-        return _read(spark).option("timeZone", "UTC").json(_paths(paths))
-    lines = non_blank_lines(_read(spark).text(_paths(paths)))
+        return _read(spark, {"timeZone": "UTC", **(options or {})}).json(_paths(paths))
+    lines = non_blank_lines(_read(spark, options).text(_paths(paths)))
     return decode_json_payload(lines, schema)
 
 
@@ -121,6 +124,7 @@ def scan_csv(
     mapping: Mapping[str, str] | None = None,
     corrupt_column: str | None = None,
     multi_line: bool = True,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read delimited text.
 
@@ -131,7 +135,7 @@ def scan_csv(
     """
     files = _paths(paths)
     if schema is None:
-        raw = csv_reader(spark, header, delimiter, multi_line).csv(files)
+        raw = csv_reader(spark, header, delimiter, multi_line).options(**(options or {})).csv(files)
         types = infer_csv_types(raw)
         df = raw.select(*[(instant(col(c)) if t == "timestamp" else col(c).cast(t)).alias(c) for c, t in types])
     else:
@@ -140,7 +144,7 @@ def scan_csv(
             read_schema = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
         df = csv_reader(spark, header, delimiter, multi_line).option(
             "columnNameOfCorruptRecord", corrupt_column or "_corrupt_record"
-        ).schema(read_schema).csv(files)
+        ).options(**(options or {})).schema(read_schema).csv(files)
     return map_columns(df, mapping)
 
 
@@ -199,18 +203,22 @@ def inferred_csv_schema(spark: SparkSession, paths: Paths, header: bool = True,
     return spark.createDataFrame(pairs, "column_name string, inferred_type string")
 
 
-def scan_parquet(spark: SparkSession, paths: Paths, schema: T.StructType | None = None) -> DataFrame:
+def scan_parquet(
+    spark: SparkSession, paths: Paths, schema: T.StructType | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read Parquet; a declared schema selects (and prunes to) its columns."""
-    return _apply_schema(_read(spark), schema).parquet(*_paths(paths))
+    return _apply_schema(_read(spark, options), schema).parquet(*_paths(paths))
 
 
-def scan_avro(spark: SparkSession, paths: Paths, schema: T.StructType | None = None) -> DataFrame:
+def scan_avro(
+    spark: SparkSession, paths: Paths, schema: T.StructType | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read Avro container files, trying the class name, then the short format
     name. A missing Avro reader raises an error naming the format."""
     errors = []
     for fmt in AVRO_FORMATS:
         try:
-            return _apply_schema(_read(spark).format(fmt), schema).load(_paths(paths))
+            return _apply_schema(_read(spark, options).format(fmt), schema).load(_paths(paths))
         except Exception as e:
             if "DATA_SOURCE_NOT_FOUND" not in str(e) and "Failed to find data source" not in str(e):
                 raise
@@ -218,11 +226,11 @@ def scan_avro(spark: SparkSession, paths: Paths, schema: T.StructType | None = N
     raise RuntimeError(f"no Avro reader available (tried formats {errors}); add the spark-avro module")
 
 
-def scan_text(spark: SparkSession, paths: Paths) -> DataFrame:
+def scan_text(spark: SparkSession, paths: Paths, options: Mapping[str, str] | None = None) -> DataFrame:
     """One row per line in column ``value``; lines split at line feeds only,
     the terminator excluded, a last line without terminator kept, an empty
     file giving no row."""
-    return _read(spark).option("lineSep", "\n").text(_paths(paths))
+    return _read(spark, {"lineSep": "\n", **(options or {})}).text(_paths(paths))
 
 
 def scan_files(
@@ -235,22 +243,23 @@ def scan_files(
     mapping: Mapping[str, str] | None = None,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read files in a format chosen at run time. The five known formats get
-    their own reader; any other format name and ``options`` go straight to
-    Spark, so an installed connector (such as Delta) works and a missing one
-    fails with Spark's error naming it."""
+    """Read files in a format chosen at run time. The known formats get
+    their own reader, and any other format name goes straight to Spark; the
+    caller's ``options`` reach the reader in either case, so an installed
+    connector (such as Delta) works and a missing one fails with Spark's error
+    naming it."""
     fmt = (file_format or "").lower()
     if fmt == "json":
-        return scan_json(spark, paths, schema, mapping)
+        return scan_json(spark, paths, schema, mapping, options=options)
     if fmt == "jsonl":
-        return map_columns(scan_json_lines(spark, paths, schema), mapping)
+        return map_columns(scan_json_lines(spark, paths, schema, options), mapping)
     if fmt == "csv":
-        return scan_csv(spark, paths, schema, header, delimiter, mapping)
+        return scan_csv(spark, paths, schema, header, delimiter, mapping, options=options)
     if fmt == "parquet":
-        return map_columns(scan_parquet(spark, paths, schema), mapping)
+        return map_columns(scan_parquet(spark, paths, schema, options), mapping)
     if fmt == "avro":
-        return map_columns(scan_avro(spark, paths, schema), mapping)
+        return map_columns(scan_avro(spark, paths, schema, options), mapping)
     if fmt == "text":
-        return scan_text(spark, paths)
+        return scan_text(spark, paths, options)
     reader = _apply_schema(_read(spark).format(file_format).options(**(options or {})), schema)
     return map_columns(reader.load(_paths(paths)), mapping)

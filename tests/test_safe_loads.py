@@ -70,3 +70,13 @@ def test_good_records_reach_the_events_table(spark, scratch):
     load_records_with_quarantine(records, spec, f"{scratch}/events", f"{scratch}/bad")
     assert [r.event_id for r in spark.read.parquet(f"{scratch}/events").collect()] == ["e1"]
     assert {(r.offset, r.reason) for r in spark.read.parquet(f"{scratch}/bad").collect()} == {(2, "not_json"), (3, "null_value")}
+
+
+def test_reader_options_reach_known_formats(spark, scratch):
+    from inflow.sources.files import scan_files
+
+    with open(f"{scratch}/a.csv", "wb") as f:
+        f.write("é,NULL\n".encode("latin-1"))
+    schema = T.StructType().add("a", "string").add("b", "string")
+    options = {"encoding": "ISO-8859-1", "nullValue": "NULL"}
+    assert [tuple(r) for r in scan_files(spark, f"{scratch}/a.csv", "csv", schema, options=options).collect()] == [("é", None)]
