@@ -26,17 +26,18 @@ def payload_problem(value: Column, v: Column, id_field: str = "event_id") -> Col
     )
 
 
-def split_bad_payloads(records: DataFrame, id_field: str = "event_id") -> tuple[DataFrame, DataFrame]:
+def split_bad_payloads(records: DataFrame, id_field: str = "event_id", also: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Split message records into (good, quarantine).
 
     The quarantine holds ``topic, partition, offset, reason, raw`` with ``raw``
-    the value as UTF-8 text (null for a null value); records that merely hold
-    wrong-typed or undeclared fields are good. Works on streams as well.
+    the value as UTF-8 text (null for a null value), and the columns named in
+    ``also``; records that merely hold wrong-typed or undeclared fields are good.
+    Works on streams as well.
     """
     parsed = with_parsed_payload(records)
     tagged = computed_once(parsed, records.columns, {"_problem": payload_problem(F.col("value"), F.col(PARSED), id_field)})
     bad = tagged.where(F.col("_problem").isNotNull()).select(
-        "topic", "partition", "offset", F.col("_problem").alias("reason"), F.col("value").cast("string").alias("raw")
+        "topic", "partition", "offset", F.col("_problem").alias("reason"), F.col("value").cast("string").alias("raw"), *also
     )
     good = tagged.where(F.col("_problem").isNull()).drop("_problem")
     return good, bad

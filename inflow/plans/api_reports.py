@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inflow.functions.schema import generated_schema, schema_paths
 from inflow.sources.catalog import read_table
 
 
@@ -87,3 +88,9 @@ c AS (SELECT request_id, regexp_extract(api_url, '([^/?#]*?)(\\.json)?([?#].*)?$
 SELECT endpoint, final_status, count(*) AS requests, avg(coalesce(attempts, 0)) AS mean_attempts
 FROM c LEFT JOIN l USING (request_id) GROUP BY endpoint, final_status
 """
+
+
+def run_generate_api_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field path in the bodies of successful responses, and its type."""
+    bodies = read_table(spark, tables_dir, "api_responses").where(F.col("status") == 200)
+    return spark.createDataFrame(schema_paths(generated_schema(bodies, "body")), "path string, type string")

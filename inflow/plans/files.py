@@ -5,7 +5,7 @@ checkpoint replaces the archive as the record of what was read."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,26 +25,29 @@ from inflow.streaming.sinks import stream_to_table
 LINE_FILES = (".jsonl", ".ndjson", ".jsonl.gz", ".ndjson.gz")
 
 
-def read_feed_files(spark: SparkSession, files: Sequence[str], spec: FeedSpec, multi_line: bool | None = None) -> DataFrame:
+def read_feed_files(
+    spark: SparkSession, files: Sequence[str], spec: FeedSpec, multi_line: bool | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """The feed's files as a frame: declared schema, flattening (JSON, only
     when a top-level column is a struct) and mapping, not yet standardized.
 
     ``multi_line`` tells whether a record may span lines. By default CSV records
     may, and a JSON file is read whole unless its name says that it holds JSON
-    Lines (``LINE_FILES``); one load may mix both."""
+    Lines (``LINE_FILES``); one load may mix both. ``options`` go to Spark's reader
+    of the format and tell what differs from the defaults, such as the encoding."""
     fmt = (spec.src_format or "").lower()
     if fmt == "csv":
-        return scan_csv(spark, files, spec.schema, spec.header, spec.delimiter, spec.mapping, multi_line=multi_line is not False)
+        return scan_csv(spark, files, spec.schema, spec.header, spec.delimiter, spec.mapping, multi_line=multi_line is not False, options=options)
     if fmt == "json":
         whole = {f: not f.lower().endswith(LINE_FILES) if multi_line is None else multi_line for f in files}
         frames = [
-            scan_json(spark, [f for f in files if whole[f] == layout], spec.schema, spec.mapping, multi_line=layout)
+            scan_json(spark, [f for f in files if whole[f] == layout], spec.schema, spec.mapping, multi_line=layout, options=options)
             for layout in sorted(set(whole.values()))
         ]
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     if fmt == "text":
-        return map_columns(scan_text(spark, files), spec.mapping)
-    return scan_files(spark, files, fmt, spec.schema, spec.header, spec.delimiter, spec.mapping)
+        return map_columns(scan_text(spark, files, options), spec.mapping)
+    return scan_files(spark, files, fmt, spec.schema, spec.header, spec.delimiter, spec.mapping, options)
 
 
 def ingest_files(
@@ -56,13 +59,14 @@ def ingest_files(
     name: str | None = None,
     fmt: str = "parquet",
     multi_line: bool | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> LoadSummary:
     """Load ``files`` into the table at ``location`` by the feed's load mode
     (``incremental`` appends) and, when ``name`` is given (usually the feed's
     target table), register it under that name. Rows read and rows written
     are both counted in the writing job itself."""
     read = Observation()
-    df = read_feed_files(spark, files, spec, multi_line).observe(read, F.count(F.lit(1)).alias("rows"))
+    df = read_feed_files(spark, files, spec, multi_line, options).observe(read, F.count(F.lit(1)).alias("rows"))
     load_mode = mode or spec.load_mode
     if load_mode == "incremental":
         load_mode = "append"
@@ -82,6 +86,7 @@ def ingest_landing(
     name: str | None = None,
     fmt: str = "parquet",
     multi_line: bool | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> ArchivedLoad:
     """Load the files now in ``landing`` and archive exactly those. A run with
     no new files writes nothing, so a rerun after archiving changes nothing."""
@@ -89,7 +94,7 @@ def ingest_landing(
         spark,
         landing,
         archive,
-        lambda files: ingest_files(spark, files, spec, location, mode, name, fmt, multi_line),
+        lambda files: ingest_files(spark, files, spec, location, mode, name, fmt, multi_line, options),
     )
 
 

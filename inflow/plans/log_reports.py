@@ -247,3 +247,57 @@ p AS (SELECT topic, "partition", sum(n) AS records, count(key) AS distinct_keys
 SELECT p.topic, p."partition", p.records, p.distinct_keys, decode(t.key) AS top_key, t.n / p.records AS top_share
 FROM p LEFT JOIN t ON p.topic = t.topic AND p."partition" = t."partition" AND t.rk = 1
 """
+
+
+def committed_offsets(checkpoint_files: DataFrame) -> DataFrame:
+    """The position of every stream, from the files of its checkpoint: ``checkpoint``,
+    ``topic``, ``partition`` and ``committed_offset`` (the next one to read).
+
+    It is that of the last batch which has both an offsets and a commits file. The
+    last line of an offsets file is the position as JSON.
+    """
+    part = F.regexp_extract("path", r"^(.*)/(?:offsets|commits)/\d+$", 1)
+    number = F.regexp_extract("path", r"/(?:offsets|commits)/(\d+)$", 1).try_cast("bigint")
+    planned = F.col("path").rlike(r"/offsets/\d+$")
+    position = F.regexp_extract("content", r"([^\r\n]*)\s*$", 1)
+    batches = (
+        checkpoint_files.select(part.alias("checkpoint"), number.alias("batch"), F.when(planned, position).alias("position"), planned.alias("planned"))
+        .where(F.col("batch").isNotNull())
+        .groupBy("checkpoint", "batch").agg(F.max("position").alias("position"), F.bool_or(~F.col("planned")).alias("committed"))
+        .where(F.col("committed") & F.col("position").isNotNull())
+    )
+    last = batches.groupBy("checkpoint").agg(F.from_json(F.max_by("position", "batch"), "map<string,map<string,bigint>>").alias("topics"))
+    return last.select("checkpoint", F.explode("topics").alias("topic", "offsets")).select(
+        "checkpoint", "topic", F.explode("offsets").alias("partition", "committed_offset")).withColumn("partition", F.col("partition").cast("int"))
+
+
+def consumer_lag_per_partition(checkpoint_files: DataFrame, records: DataFrame) -> DataFrame:
+    """How far each stream is behind the end of the log, per topic partition.
+
+    ``lag`` counts offsets, gaps included. A partition that the log lacks has no end
+    and no lag; one that no stream has read is listed once, with its whole length.
+    """
+    ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"), F.min("offset").alias("first_offset"))
+    both = committed_offsets(checkpoint_files).join(ends, ["topic", "partition"], "full")
+    read_from = F.when(F.col("checkpoint").isNull(), F.col("first_offset")).otherwise(F.col("committed_offset"))
+    return both.select("checkpoint", "topic", "partition", "committed_offset", "end_offset", (F.col("end_offset") - read_from).alias("lag"))
+
+
+def run_consumer_lag_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return consumer_lag_per_partition(read_table(spark, tables_dir, "checkpoint_files"), read_table(spark, tables_dir, "broker_records"))
+
+
+CONSUMER_LAG_PER_PARTITION_SQL = r"""
+WITH f AS (SELECT regexp_extract(path, '^(.*)/(offsets|commits)/([0-9]+)$', ['checkpoint', 'kind', 'batch']) AS p,
+                  string_split(rtrim(content, chr(10)), chr(10))[-1] AS position FROM checkpoint_files),
+b AS (SELECT p.checkpoint AS checkpoint, CAST(p.batch AS BIGINT) AS batch, max(position) FILTER (p.kind = 'offsets') AS position
+      FROM f WHERE p.batch <> '' GROUP BY ALL HAVING count(DISTINCT p.kind) = 2),
+l AS (SELECT checkpoint, arg_max(position, batch) AS position FROM b GROUP BY checkpoint),
+t AS (SELECT checkpoint, unnest(json_keys(position)) AS topic, position FROM l),
+o AS (SELECT checkpoint, topic, unnest(json_keys(position -> topic)) AS part, position -> topic AS offsets FROM t),
+c AS (SELECT checkpoint, topic, CAST(part AS INTEGER) AS "partition", CAST(offsets ->> part AS BIGINT) AS committed_offset FROM o),
+e AS (SELECT topic, "partition", max("offset") + 1 AS end_offset, min("offset") AS first_offset FROM broker_records GROUP BY ALL)
+SELECT checkpoint, topic, "partition", committed_offset, end_offset,
+       end_offset - CASE WHEN checkpoint IS NULL THEN first_offset ELSE committed_offset END AS lag
+FROM c FULL JOIN e USING (topic, "partition")
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from inflow.operators.dedupe import latest_versions
 from inflow.operators.incremental import incremental_tie_safe
+from inflow.operators.versions import target_audit, version_history
 from inflow.sources.catalog import read_table
 
 RENTAL_KEY = "rental_id"
@@ -65,3 +66,38 @@ def run_target_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame
 TARGET_DUPLICATE_ROWS_SQL = """
 SELECT *, count(*) AS copies FROM rental_loaded GROUP BY ALL HAVING count(*) > 1
 """
+
+
+def run_rental_target_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rentals that the loaded target lacks, holds in an old version only, or holds without a source row."""
+    return target_audit(
+        read_table(spark, tables_dir, "rental_rows"), read_table(spark, tables_dir, "rental_loaded"), RENTAL_KEY, RENTAL_CURSOR
+    )
+
+
+RENTAL_TARGET_AUDIT_SQL = """
+WITH m AS (SELECT max(last_update) AS mark FROM rental_loaded),
+held AS (SELECT rental_id, true AS same FROM (SELECT * FROM rental_rows INTERSECT SELECT * FROM rental_loaded))
+SELECT coalesce(s.rental_id, t.rental_id) AS rental_id,
+       CASE WHEN t.rental_id IS NULL THEN 'missing' WHEN s.rental_id IS NULL THEN 'deleted' ELSE 'stale' END AS issue,
+       s.last_update AS source_last_update,
+       s.rental_id IS NOT NULL AND (mark IS NULL OR coalesce(s.last_update > mark, false)) AS next_run_loads
+FROM rental_rows s FULL JOIN (SELECT DISTINCT rental_id FROM rental_loaded) t ON s.rental_id = t.rental_id
+     LEFT JOIN held h ON h.rental_id = s.rental_id, m
+WHERE h.same IS NULL
+"""
+
+
+def run_rental_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every rental, with the time at which the next one replaced it."""
+    return version_history(
+        read_table(spark, tables_dir, "rental_loaded"), read_table(spark, tables_dir, "rental_rows"), RENTAL_KEY, RENTAL_CURSOR
+    )
+
+
+RENTAL_VERSION_HISTORY_SQL = """
+WITH v AS (SELECT * FROM rental_loaded UNION SELECT * FROM rental_rows),
+n AS (SELECT v.*, (SELECT min(w.last_update) FROM v w WHERE w.rental_id = v.rental_id
+                   AND (v.last_update IS NULL OR w.last_update > v.last_update)) AS valid_to FROM v)
+SELECT *, valid_to IS NULL AS is_current FROM n
+"""

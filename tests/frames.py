@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = [
     "broker_records", "rental_rows", "rental_loaded", "film_rows", "api_calls",
-    "api_responses", "landed_files", "feed_specs",
+    "api_responses", "landed_files", "feed_specs", "checkpoint_files",
 ]
 
 
