@@ -7,9 +7,12 @@ and any other is a variable field. Everything here is a DataFrame operation.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inflow.llm.components import components
 from inflow.llm.storage import lookup, stored
 from inflow.sources.catalog import read_table
 
@@ -17,6 +20,11 @@ from inflow.sources.catalog import read_table
 LEAST_TOKENS = 3
 LEADING_TOKENS = 3
 FIELD = "<*>"
+#: Documents are copies of each other if they have this share of their leaves in common.
+ALIKE = 0.7
+#: Each mask orders the leaves in a way of its own; so many smallest leaves make a band.
+MASKS = [int.from_bytes(sha256(bytes([i])).digest()[:8], signed=True) for i in range(24)]
+BAND = 3
 
 
 def _leaf(line: Column) -> Column:
@@ -25,28 +33,55 @@ def _leaf(line: Column) -> Column:
     return F.xxhash64(F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))), first)
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per line: ``id``, ``line``, its ``leaf``, and the ``setting`` it stands in:
-    the smallest leaf of its document, which copies of a document share."""
+def _leaves(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``lines``, their ``leaves``, and ``setting``: a hash of the set of leaves, which copies of a document share."""
     leaves = docs.select(F.col(id_col).alias("id"), F.split(text_col, "\n").alias("lines")).withColumn("leaves", F.transform("lines", _leaf))
-    return leaves.select("id", F.array_min("leaves").alias("setting"), F.inline(F.arrays_zip("lines", "leaves"))).toDF(
+    return leaves.withColumn("setting", F.xxhash64(F.sort_array(F.array_distinct("leaves"))))
+
+
+def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per line: ``id``, ``setting``, ``line`` and its ``leaf``."""
+    return _leaves(docs, id_col, text_col).select("id", "setting", F.inline(F.arrays_zip("lines", "leaves"))).toDF(
         "id", "setting", "line", "leaf")
 
 
+def _edited_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Settings that differ by a few edited lines: ``node``, and the ``component`` they belong to.
+
+    Sets of leaves that share ``ALIKE`` of their leaves are linked. Each is compared
+    with one set for every band of smallest leaves that it has in common with others.
+    """
+    sets = stored(
+        _leaves(docs, id_col, text_col).where(F.col("lines").isNotNull())
+        .groupBy("setting").agg(F.first(F.array_distinct("leaves")).alias("leaves"))
+    )
+    smallest = [F.array_min(F.transform("leaves", lambda leaf, m=mask: leaf.bitwiseXOR(F.lit(m)))) for mask in MASKS]
+    bands = [F.xxhash64(F.lit(i), *smallest[i : i + BAND]) for i in range(0, len(MASKS), BAND)]
+    keys = stored(sets.select("setting", F.explode(F.array(*bands)).alias("band")))
+    first = keys.groupBy("band").agg(F.min("setting").alias("other"), F.max("setting").alias("last")).where("other < last")
+    pairs = keys.join(lookup(first.select("band", "other")), "band").where("setting != other").select("setting", "other").distinct()
+    others = lookup(pairs.select("other").distinct().join(sets.toDF("other", "theirs"), "other"))
+    alike = F.size(F.array_intersect("leaves", "theirs")) >= ALIKE * F.size(F.array_union("leaves", "theirs"))
+    return components(pairs.join(sets, "setting").join(others, "other").where(alike).select("setting", "other"))
+
+
 def recurring_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_settings: int = 3, least_fixed: float = 0.8
 ) -> DataFrame:
     """Lines whose template recurs across documents: their hash as ``line``, ``template``
     and ``first``, the smallest id of a document that holds the template.
 
-    Recurrence counts settings, not documents: a passage that was put into many
-    documents stands in many settings, while the lines of a copied document stand in
-    one, however often it was copied. A template needs ``least_settings`` of them, and
+    Recurrence counts settings, not documents: documents that are unlike each other
+    are settings of their own, while a document and its copies, edited ones
+    included, are one, however often it was copied. A template needs ``least_settings`` of them, and
     ``least_fixed`` of its tokens must recur.
     """
+    copies = lookup(_edited_copies(docs, id_col, text_col))
     seen = stored(
         _lines(docs, id_col, text_col).where(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) >= LEAST_TOKENS - 1)
-        .groupBy("leaf", F.xxhash64("line").alias("line"), "setting").agg(F.min("id").alias("first"))
+        .select("id", "leaf", F.xxhash64("line").alias("line"), "setting")
+        .join(copies, F.col("setting") == F.col("node"), "left")
+        .groupBy("leaf", "line", F.coalesce("component", "setting").alias("setting")).agg(F.min("id").alias("first"))
     )
     shared = lookup(
         seen.select("leaf", "setting").distinct().groupBy("leaf").count().where(F.col("count") >= least_settings).select("leaf")

@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from inflow.llm.line_templates import drop_recurring_lines
@@ -26,3 +28,20 @@ def test_one_very_long_line(spark):
     long = " ".join(f"t{i}" for i in range(30_000))
     docs = spark.createDataFrame([(i, f"start {i}\n{long}\nend {i}") for i in range(4)], "doc_id long, text string")
     assert {r.doc_id for r in drop_recurring_lines(docs).collect() if long in r.text} <= {0, 1, 2, 3}
+
+
+def letters(chance, words):
+    return " ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(words))
+
+
+def test_passages_in_few_documents_go_and_edited_copies_stay(spark):
+    # Invented prose: 30 passages of 1 to 8 lines in 5 documents each, and 5 copies of a document with an edited line each.
+    chance, rows, passages = random.Random(1), [], []
+    for n in range(30):
+        passages.append([letters(chance, 6) for _ in range(n % 8 + 1)])
+        rows += [(5 * n + i, "\n".join([letters(chance, 6) for _ in range(6)] + passages[-1])) for i in range(5)]
+    copied = [letters(chance, 6) for _ in range(20)]
+    rows += [(1000 + i, "\n".join(copied[:i] + [letters(chance, 6)] + copied[i + 1 :])) for i in range(5)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        assert got[i] == (text if i >= 1000 or i % 5 == 0 else "\n".join(text.split("\n")[:6])), i
