@@ -1,8 +1,8 @@
 """Lines that recur across documents, found by templates that leave variable fields open.
 
 A tree of fixed depth sorts lines by their number of tokens and their first tokens.
-Among the lines of a leaf, a token that recurs at its place is part of a template
-and any other is a variable field. Everything here is a DataFrame operation.
+Among the lines of a leaf, the tokens that recur most at their places make up a
+template and the others are variable fields. Everything here is a DataFrame operation.
 """
 
 from __future__ import annotations
@@ -65,6 +65,29 @@ def _edited_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return components(pairs.join(sets, "setting").join(others, "other").where(alike).select("setting", "other"))
 
 
+def _templates(tokens: DataFrame, places: DataFrame, least_settings: int) -> DataFrame:
+    """Templates that recur among the lines of ``tokens``: ``leaf``, ``line``, ``template``, ``first``.
+
+    A template's fixed tokens stand in all of its lines and a field's values in some,
+    so the ``needed`` most frequent tokens of a line are its template's, whatever the
+    number of lines.
+    """
+    frequent = tokens.groupBy("leaf", "at", "token").agg(F.sum("settings").alias("n")).where(F.col("n") >= least_settings)
+    templates = (
+        tokens.join(frequent, ["leaf", "at", "token"])
+        .groupBy("leaf", "hash", "needed").agg(F.sort_array(F.collect_list(F.struct(-F.col("n"), "at", "token"))).alias("ranked"))
+        .where(F.size("ranked") >= F.col("needed"))
+        .select("leaf", F.col("hash").alias("line"), F.xxhash64("leaf", F.slice("ranked", 1, F.col("needed"))).alias("template"))
+    )
+    recurring = (
+        places.select("line", "setting", "first").join(templates, "line")
+        .groupBy("template", "setting").agg(F.min("first").alias("first"))
+        .groupBy("template").agg(F.count(F.lit(1)).alias("settings"), F.min("first").alias("first"))
+        .where(F.col("settings") >= least_settings)
+    )
+    return templates.join(recurring, "template").select("leaf", "line", "template", "first")
+
+
 def recurring_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_settings: int = 3, least_fixed: float = 0.8
 ) -> DataFrame:
@@ -74,7 +97,9 @@ def recurring_lines(
     Recurrence counts settings, not documents: documents that are unlike each other
     are settings of their own, while a document and its copies, edited ones
     included, are one, however often it was copied. A template needs ``least_settings`` of them, and
-    ``least_fixed`` of its tokens must recur.
+    its lines must agree in ``least_fixed`` of their tokens. Lines of found templates
+    are set aside and their leaves searched again, so that a frequent template does
+    not hide a rare one beside it.
     """
     copies = lookup(_edited_copies(docs, id_col, text_col))
     seen = stored(
@@ -92,27 +117,20 @@ def recurring_lines(
         .groupBy("leaf", F.xxhash64("line").alias("hash")).agg(F.first("line").alias("line"))
     )
     counted = places.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("settings")).withColumnsRenamed({"leaf": "in", "line": "of"})
+    size = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     tokens = stored(
         texts.join(counted, (F.col("leaf") == F.col("in")) & (F.col("hash") == F.col("of")))
-        .select("leaf", "hash", "settings", F.posexplode(F.split("line", " ")).alias("at", "token"))
+        .select("leaf", "hash", "settings", F.ceil(F.round(size * least_fixed, 6)).cast("int").alias("needed"),
+                F.posexplode(F.split("line", " ")).alias("at", "token"))
         .withColumn("token", F.xxhash64("token"))
     )
-    fixed = tokens.groupBy("leaf", "at", "token").agg(F.sum("settings").alias("n")).where(F.col("n") >= least_settings).drop("n")
-    templates = (
-        tokens.join(fixed.withColumn("fixed", F.lit(1)), ["leaf", "at", "token"], "left")
-        .groupBy("leaf", "hash").agg(
-            F.sum(F.when(F.col("fixed") == 1, F.xxhash64("at", "token").cast("decimal(20,0)"))).alias("sum"),
-            F.avg(F.coalesce("fixed", F.lit(0))).alias("share"))
-        .where(F.col("share") >= least_fixed)
-        .select(F.col("hash").alias("line"), F.xxhash64("leaf", "sum").alias("template"))
-    )
-    held = places.select("line", "setting", "first").join(templates, "line")
-    recurring = (
-        held.groupBy("template", "setting").agg(F.min("first").alias("first"))
-        .groupBy("template").agg(F.count(F.lit(1)).alias("settings"), F.min("first").alias("first"))
-        .where(F.col("settings") >= least_settings)
-    )
-    return templates.join(recurring, "template").select("line", "template", "first")
+    found = latest = stored(_templates(tokens, places, least_settings))
+    while not latest.isEmpty():
+        leaves, lines = lookup(latest.select("leaf").distinct()), lookup(latest.select(F.col("line").alias("hash")))
+        tokens = stored(tokens.join(leaves, "leaf", "left_semi").join(lines, "hash", "left_anti"))
+        latest = stored(_templates(tokens, places, least_settings))
+        found = found.union(latest)
+    return found.select("line", "template", "first")
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits: float) -> DataFrame:

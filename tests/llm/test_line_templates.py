@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from inflow.llm.line_templates import drop_recurring_lines
@@ -45,3 +46,18 @@ def test_passages_in_few_documents_go_and_edited_copies_stay(spark):
     got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     for i, text in rows:
         assert got[i] == (text if i >= 1000 or i % 5 == 0 else "\n".join(text.split("\n")[:6])), i
+
+
+@pytest.mark.parametrize("count", [10, 30, 1_000, 30_000, 100_000])
+def test_several_fields_at_any_number_of_documents(spark, count):
+    # Invented bylines: about 35,000 combinations of day, month and user, and a rare second form beside them.
+    chance = random.Random(count)
+    users, months = [letters(chance, 1) for _ in range(95)], "JAN FEB MAR APR MAY JUN JUL AUG SEP OCT NOV DEC".split()
+    rows = []
+    for i in range(count + 10):
+        end = "in the news section of this site , all rights reserved" if i < count else "for the readers of our letter , please do not copy"
+        line = f"Posted on {chance.randint(1, 31)} {chance.choice(months)} 2024 by {chance.choice(users)} {end}"
+        rows.append((i, f"{letters(chance, 6)}\n{line}\n{letters(chance, 5)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id for r in drop_recurring_lines(docs).where("text LIKE '%Posted on%'").collect()}
+    assert kept == {0, count}
