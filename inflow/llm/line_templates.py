@@ -16,8 +16,6 @@ from inflow.llm.components import components
 from inflow.llm.storage import lookup, stored
 from inflow.sources.catalog import read_table
 
-#: Shorter lines are never taken for templates.
-LEAST_TOKENS = 3
 LEADING_TOKENS = 3
 FIELD = "<*>"
 #: Documents are copies of each other if they have this share of their leaves in common.
@@ -97,13 +95,14 @@ def recurring_lines(
     Recurrence counts settings, not documents: documents that are unlike each other
     are settings of their own, while a document and its copies, edited ones
     included, are one, however often it was copied. A template needs ``least_settings`` of them, and
-    its lines must agree in ``least_fixed`` of their tokens. Lines of found templates
+    its lines must agree in ``least_fixed`` of their tokens, which leaves no field in
+    lines of few tokens: they recur as they are. Blank lines stay. Lines of found templates
     are set aside and their leaves searched again, so that a frequent template does
     not hide a rare one beside it.
     """
     copies = lookup(_edited_copies(docs, id_col, text_col))
     seen = stored(
-        _lines(docs, id_col, text_col).where(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) >= LEAST_TOKENS - 1)
+        _lines(docs, id_col, text_col).where(F.col("line").rlike(r"\S"))
         .select("id", "leaf", F.xxhash64("line").alias("line"), "setting")
         .join(copies, F.col("setting") == F.col("node"), "left")
         .groupBy("leaf", "line", F.coalesce("component", "setting").alias("setting")).agg(F.min("id").alias("first"))

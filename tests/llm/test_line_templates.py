@@ -61,3 +61,12 @@ def test_several_fields_at_any_number_of_documents(spark, count):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = {r.doc_id for r in drop_recurring_lines(docs).where("text LIKE '%Posted on%'").collect()}
     assert kept == {0, count}
+
+
+def test_short_lines_go_if_they_recur_as_they_are(spark):
+    # Invented prose.
+    chance = random.Random(2)
+    own = [(letters(chance, 6), letters(chance, 5), letters(chance, 1)) for _ in range(6)]
+    rows = [(i, f"{a}\nAdvertisement\n\nRead more\nRead {c}\n{b}\n続きを読むにはこちらを押してください") for i, (a, b, c) in enumerate(own)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: f"{a}\n\nRead {c}\n{b}" if i else rows[0][1] for i, (a, b, c) in enumerate(own)}
