@@ -29,7 +29,7 @@ KINDS = {
 
 ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 BASE64_CODED = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-#: Compressed layers are read in windows of so many characters that share an overlap, so their size is no limit.
+#: Compressed layers are read in windows of so many bytes that share an overlap, so their size is no limit.
 WINDOW, OVERLAP = 1 << 22, 1 << 14
 
 Span = tuple[str, int, int]
@@ -45,25 +45,27 @@ def base_spans(text: str) -> list[Span]:
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
+def _readings(data: bytes) -> Iterator[str]:
+    """``data`` as UTF-8, and if it has zero bytes as UTF-16 of either byte order; what is invalid is replaced."""
+    yield data.decode("utf-8", "replace")
+    if b"\0" in data:
+        yield data.decode("utf-16-le", "replace")
+        yield (data[1:] + b"\0").decode("utf-16-le", "replace")
+
+
 def _as_text(data: bytes) -> Iterator[str]:
-    """The text that decoded bytes hold: compressed ones are inflated, others must be printable UTF-8."""
+    """The texts that decoded bytes may hold: their own, and what they inflate to if they are compressed."""
+    yield from _readings(data)
     if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0):
-        inflate, tail = zlib.decompressobj(wbits=47), ""
+        inflate, tail = zlib.decompressobj(wbits=47), b""
         try:
             while data and not inflate.eof:
-                window = tail + inflate.decompress(data, WINDOW).decode("utf-8", "replace")
+                window = tail + inflate.decompress(data, WINDOW)
                 data = inflate.unconsumed_tail
-                yield window
+                yield from _readings(window)
                 tail = window[-OVERLAP:]
         except zlib.error:
             pass
-        return
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return
-    if text and all(c.isprintable() or c in "\t\r\n" for c in text):
-        yield text
 
 
 def _unescape(match: re.Match[str]) -> str:
