@@ -8,10 +8,10 @@ is left to unwrap. What a layer holds is reported at the place of the encoded pa
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from collections.abc import Iterator
+from hashlib import sha256
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
@@ -29,6 +29,7 @@ KINDS = {
 
 ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 BASE64_CODED = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[A-Za-z0-9+/_-]++)++={0,2}")
 #: Compressed layers are read in windows of so many bytes that share an overlap, so their size is no limit.
 WINDOW, OVERLAP = 1 << 22, 1 << 14
 
@@ -53,19 +54,68 @@ def _readings(data: bytes) -> Iterator[str]:
         yield (data[1:] + b"\0").decode("utf-16-le", "replace")
 
 
+def _compressed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0)
+
+
+def _inflated(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """What all compressed members in ``chunks`` hold, and what follows them as it is."""
+    inflate = zlib.decompressobj(wbits=47)
+    try:
+        for data in chunks:
+            piece = b""
+            while data or (len(piece) == WINDOW and not inflate.eof):
+                if inflate.eof:
+                    if len(data) < 3:
+                        data += next(chunks, b"")
+                    if not _compressed(data):
+                        yield data
+                        yield from chunks
+                        return
+                    inflate = zlib.decompressobj(wbits=47)
+                piece = inflate.decompress(data, WINDOW)
+                data = inflate.unused_data if inflate.eof else inflate.unconsumed_tail
+                yield piece
+    except zlib.error:
+        pass
+
+
 def _as_text(data: bytes) -> Iterator[str]:
-    """The texts that decoded bytes may hold: their own, and what they inflate to if they are compressed."""
-    yield from _readings(data)
-    if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0):
-        inflate, tail = zlib.decompressobj(wbits=47), b""
-        try:
-            while data and not inflate.eof:
-                window = tail + inflate.decompress(data, WINDOW)
-                data = inflate.unconsumed_tail
-                yield from _readings(window)
-                tail = window[-OVERLAP:]
-        except zlib.error:
-            pass
+    """The texts that decoded bytes may hold: their own, and what they inflate to, as
+    often as that is compressed again and was not seen before."""
+    seen, depth = set(), 0
+    while True:
+        chunks = iter([data])
+        for _ in range(depth):
+            chunks = _inflated(chunks)
+        digest, head, tail = sha256(), b"", b""
+        for chunk in chunks:
+            digest.update(chunk)
+            head = head if len(head) > 2 else head + chunk[:3]
+            yield from _readings(tail + chunk)
+            tail = (tail + chunk)[-OVERLAP:]
+        if not _compressed(head) or digest.digest() in seen:
+            return
+        seen.add(digest.digest())
+        depth += 1
+
+
+def _base64_runs(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of base64 codes: those within a line, and those wrapped into lines of equal length and a last one."""
+    for part in BASE64_CODED.finditer(text):
+        yield part.span()
+    for run in BASE64_WRAPPED.finditer(text):
+        lines = [(run.start() + m.start(), run.start() + m.end()) for m in re.finditer(r"[^\r\n]+", run[0])]
+        sizes, first = [end - start for start, end in lines], 0
+        while first < len(lines) - 1:
+            last = first + 1
+            while last < len(lines) - 1 and sizes[last + 1] == sizes[first + 1]:
+                last += 1
+            if last < len(lines) - 1 and sizes[last + 1] < sizes[last]:
+                yield lines[first][0], lines[last + 1][1]
+            else:
+                yield lines[first][0], lines[last][1]
+            first = last if sizes[first] == sizes[first + 1] else first + 1
 
 
 def _unescape(match: re.Match[str]) -> str:
@@ -75,7 +125,7 @@ def _unescape(match: re.Match[str]) -> str:
 def encoded_parts(text: str) -> Iterator[tuple[int, int, str]]:
     """Start, end and decoded text of each part of ``text`` that is encoded in some way:
     words with URL codes, stretches of a line from its first Unicode escape to its
-    last, and base64 codes."""
+    last, and base64 codes, wrapped ones included."""
     if "%" in text:
         for part in re.finditer(r"\S+", text):
             if "%" in part[0] and (data := unquote_to_bytes(part[0])) != part[0].encode("utf-8", "replace"):
@@ -89,15 +139,11 @@ def encoded_parts(text: str) -> Iterator[tuple[int, int, str]]:
                 part = line[0][start : end if end >= 0 else None]
                 inner = ESCAPE.sub(_unescape, part).encode("utf-16", "surrogatepass").decode("utf-16", "replace")
                 yield line.start() + start, line.start() + start + len(part), inner
-    for part in BASE64_CODED.finditer(text):
-        code = part[0].rstrip("=").translate({45: 43, 95: 47})
-        if len(code) % 4 != 1:
-            try:
-                data = base64.b64decode(code + "=" * (-len(code) % 4))
-            except binascii.Error:
-                continue
-            for inner in _as_text(data):
-                yield *part.span(), inner
+    for start, end in _base64_runs(text):
+        code = re.sub(r"[\r\n=]+", "", text[start:end]).translate({45: 43, 95: 47})
+        code = code[:-1] if len(code) % 4 == 1 else code
+        for inner in _as_text(base64.b64decode(code + "=" * (-len(code) % 4))):
+            yield start, end, inner
 
 
 def all_spans(text: str) -> list[Span]:
