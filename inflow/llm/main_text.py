@@ -39,6 +39,8 @@ OUTSIDE_WORDS = set(
     "header masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo related share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them that also name a layout around the article.
+LAYOUT_WORDS = set("banner footer header masthead menu nav navbar navigation share sharing sidebar social toolbar widget".split())
 NEVER_OUTSIDE = {"html", "body", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
 CONTENT_WORDS = set("article content entry main post story text".split())
 
@@ -52,11 +54,13 @@ def _outside(tag: str, attributes: dict[str, str | None]) -> bool:
         return True
     if tag in NEVER_OUTSIDE:
         return False
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
-    marked = any(
-        words and words[0] not in ("with", "has", "no") and not OUTSIDE_WORDS.isdisjoint(words) for words in map(_words, names)
-    )
-    return marked or attributes.get("role") in OUTSIDE_ROLES or "display:none" in (attributes.get("style") or "").replace(" ", "")
+    return attributes.get("role") in OUTSIDE_ROLES or "display:none" in (attributes.get("style") or "").replace(" ", "")
+
+
+def _marks(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """Words in the element's class and id that speak against an article."""
+    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split() if tag not in NEVER_OUTSIDE else []
+    return {w for words in map(_words, names) if words and words[0] not in ("with", "has", "no") for w in words} & OUTSIDE_WORDS
 
 
 class _Page(HTMLParser):
@@ -64,7 +68,13 @@ class _Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []
+        self.open: list[tuple[str, str, bool, tuple[int, ...]]] = []
+        #: For each element marked by name: may it be the layout around an article, and does it hold one?
+        self.layout: list[bool] = []
+        self.holds: set[int] = set()
+        self.marked: tuple[int, ...] = ()
+        self.marks_of: list[tuple[int, ...]] = []
+        self.article_elsewhere = False
         self.path, self.outside = "", False
         self.blocks: list[tuple[str, str, int]] = []
         self.parts: list[str] = []
@@ -72,18 +82,34 @@ class _Page(HTMLParser):
         self.feed(html)
         self.close()
         self.end_block()
+        self.drop_marked()
+
+    def drop_marked(self) -> None:
+        """Drop the blocks in elements marked by name, unless such an element holds the
+        page's only article or most of its running text, or nothing else is left."""
+        running = [len(text) - linked for _, text, linked in self.blocks]
+        inside = [0] * len(self.layout)
+        for size, marks in zip(running, self.marks_of):
+            for mark in marks:
+                inside[mark] += size
+        kept = {
+            mark for mark, layout in enumerate(self.layout)
+            if (mark in self.holds and not self.article_elsewhere) or (layout and 2 * inside[mark] > sum(running))
+        }
+        self.blocks = [b for b, marks in zip(self.blocks, self.marks_of) if kept.issuperset(marks)] or self.blocks
 
     def end_block(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
                 self.blocks.append((self.path, text, self.linked))
+                self.marks_of.append(self.marked)
             self.parts, self.linked = [], 0
 
     def leave(self, depth: int) -> None:
         """Close the open elements from ``depth`` on."""
         if any(tag in BLOCKS for tag, *_ in self.open[depth:]):
             self.end_block()
-        _, self.path, self.outside = self.open[depth]
+        _, self.path, self.outside, self.marked = self.open[depth]
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -111,10 +137,17 @@ class _Page(HTMLParser):
                     self.leave(depth)
                     break
         attributes = dict(attrs)
-        outside = self.outside or _outside(tag, attributes)
+        marks = _marks(tag, attributes)
+        outside = self.outside or _outside(tag, attributes) or bool(marks and tag not in BLOCKS)
         if outside or tag in BLOCKS:
-            self.open.append((tag, self.path, self.outside))
+            self.open.append((tag, self.path, self.outside, self.marked))
             self.outside = outside
+            if marks and not outside:
+                self.marked += (len(self.layout),)
+                self.layout.append(tag == "article" or marks <= LAYOUT_WORDS)
+            elif tag in ("article", "main") and not outside:
+                self.holds.update(self.marked)
+                self.article_elsewhere |= not self.marked
             if tag in CONTAINERS and not outside:
                 classes = sorted(re.sub(r"\d+", "0", c) for c in (attributes.get("class") or "").split())
                 self.path += "/" + ".".join([tag, *classes])

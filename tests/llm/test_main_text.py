@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from inflow.llm.main_text import extract_text
+from inflow.llm.main_text import article, extract_text
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style></head><body class="with-sidebar">
 <header><h2>No</h2></header><nav><ul><li><a href="/">No</a></li></ul></nav><div class="cookie-notice">No</div>
@@ -27,3 +27,15 @@ def test_pages_of_a_host_agree_on_the_place(spark):
     rows.append((9, "https://host.example/y", usual.format(9, "right", "wrong " * 50)))
     got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[9] == "right" and got[0] == ("right " * 30).strip()
+
+
+def test_names_of_a_layout_do_not_lose_the_article():
+    text, rest = "right " * 30, '<div class="sidebar"><p>wrong</p></div>'
+    for page in (
+        f"<div id='content-sidebar-wrap'><main><p>{text}</p></main>{rest}</div>",
+        f"<div class='main-with-sidebar'><p>{text}</p>{rest}</div>",
+        f"<article class='post category-social-media'><p>{text}</p></article>{rest}",
+        f"<article><p>{text}</p><div class='related'><article><p>wrong</p></article></div></article>",
+        f"<div class='content'><p>{text}</p><div class='comments'><p>{'wrong ' * 99}</p></div></div>",
+    ):
+        assert article(f"<html><body>{page}</body></html>", None) == text.strip(), page
