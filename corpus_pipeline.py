@@ -26,10 +26,18 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    found = near_copies(docs, words=3, distance=3)
-    copies = lookup(found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("copy")).distinct())
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["copy"]), "left_anti")
+    """One row of each group of near-duplicates: the one with the smallest id, null ids last.
+
+    Rows are told apart by id and text, so rows that share an id stand for themselves.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", F.sha2("text", 256).alias("digest"))
+    keyed = docs.select(key.alias("row"), "text")
+    found = near_copies(keyed, id_col="row", words=3, distance=3).groupBy("row", "component_id").agg(F.count(F.lit(1)).alias("rows"))
+    settled = lookup(found.where("NOT row <=> component_id OR rows > 1").select(
+        F.xxhash64("row.none", "row.doc_id", "row.digest").alias("hash"), "row", F.expr("row <=> component_id").alias("repeated")))
+    same = (F.xxhash64(key["none"], "doc_id", key["digest"]) == settled["hash"]) & key.eqNullSafe(settled["row"])
+    once = docs.join(settled.where("repeated"), same, "left_semi").withColumn("row", key).dropDuplicates(["row"])
+    return docs.join(settled, same, "left_anti").union(once.select(*(once[c] for c in docs.columns)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
