@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 #: Tables of up to so many bytes, as JSON, are sent to every executor.
 LOOKUP_BYTES = 32 << 20
+#: Groups of rows are sent to every executor if they are among the so many that can hold such a share of all rows.
+GROUPS_SENT = 10_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,3 +52,17 @@ def lookup(df: DataFrame) -> DataFrame:
     df = stored(df)
     size = df.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0]
     return F.broadcast(df) if (size or 0) <= LOOKUP_BYTES else df
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """``rows`` with the columns of their group, whose column ``size`` counts its rows.
+
+    Groups that hold over one in ``GROUPS_SENT`` of all rows, so at most that many,
+    are sent to the rows; only rows of smaller groups are shuffled by ``keys``. Both
+    frames are read more than once and should be stored. ``keys`` are never null.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.broadcast(groups.where(F.col(size) * GROUPS_SENT > total))
+    small = groups.where(F.col(size) * GROUPS_SENT <= total)
+    others = rows.join(large.select(*keys), keys, "left_anti")
+    return rows.join(large, keys).unionByName(others.join(small, keys))
