@@ -43,9 +43,9 @@ def parse_payload(value: Column) -> Column:
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = value.cast("string")
     both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
-    too_large = F.when(F.octet_length(text) > LARGEST_TEXT, F.raise_error(F.lit("a JSON text is invalid or too large to parse")).cast("string"))
     ends = F.try_variant_get(both, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(ends, F.try_variant_get(both, "$[0]", "variant")).when(too_large.isNotNull(), F.lit(None))
+    too_large = F.raise_error(F.lit("a JSON text is invalid or too large to parse")).cast("variant")
+    return F.when(ends, F.try_variant_get(both, "$[0]", "variant")).when(F.octet_length(text) > LARGEST_TEXT, too_large)
 
 
 def json_kind(v: Column) -> Column:

@@ -9,15 +9,18 @@ session time zone.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inflow.functions.names import map_columns
-from inflow.functions.payload import computed_once, decode_json_payload, parse_instant, typed_value
+from inflow.functions.payload import computed_once, decode_json_payload, json_kind, parse_instant, parse_payload, typed_value
 from inflow.operators.flatten import col, flatten_if_nested
+from inflow.sinks.paths import uri_path
 
 Paths = str | Sequence[str]
 
@@ -48,6 +51,7 @@ def scan_json(
     multi_line: bool = True,
     flatten: str = "auto",
     options: Mapping[str, str] | None = None,
+    observed: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Read JSON documents.
 
@@ -56,7 +60,8 @@ def scan_json(
     splittable, one record per non-blank line; a line that is not valid JSON
     gives a row of nulls. Undeclared fields are dropped and missing ones null.
     Then the frame is flattened by ``flatten`` (``auto``: only when a
-    top-level column is a struct) and renamed by ``mapping``.
+    top-level column is a struct) and renamed by ``mapping``. ``observed`` gets
+    the records before that, for example to count them.
 
     With a declared schema, whole files are split into records by Spark's
     streaming JSON parser with every top-level field read as a VARIANT, then
@@ -71,10 +76,36 @@ def scan_json(
         as_variants = T.StructType([T.StructField(f.name, T.VariantType()) for f in schema.fields])
         raw = _read(spark, {"multiLine": "true", **(options or {})}).schema(as_variants).json(_paths(paths))
         df = computed_once(raw, [], {f.name: typed_value(col(f.name), f.dataType) for f in schema.fields})
-    df = flatten_if_nested(df, flatten)
+    df = flatten_if_nested(observed(df) if observed else df, flatten)
     return map_columns(df, mapping)
 
 
+#: Names of files that hold one JSON document per line, compressed or not.
+LINE_FILES = re.compile(r"\.(jsonl|ndjson)(\.[a-z0-9]+)?$", re.I)
+#: Where a first line is longer than this, the file is taken as one document.
+LONGEST_FIRST_LINE = 16 << 20
+
+
+def json_lines_files(spark: SparkSession, files: Sequence[str], options: Mapping[str, str] | None = None) -> set[str]:
+    """Those of ``files`` that hold one JSON document per line, whatever their names.
+
+    A name in ``LINE_FILES`` says so. Other files are looked into in Spark tasks: they
+    hold JSON Lines if the first line that is not blank is a whole JSON object and
+    other lines follow it."""
+    named = {f for f in files if LINE_FILES.search(f)}
+    others = {unquote(uri_path(f)): f for f in files if f not in named}
+    if not others:
+        return named
+    bounded = {"mapreduce.input.linerecordreader.line.maxlength": str(LONGEST_FIRST_LINE), **(options or {})}
+    lines = non_blank_lines(_read(spark, bounded).text(list(others.values()))).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"), "value")
+    place = F.struct("start", "at")
+    first = lines.groupBy("file").agg(F.min_by("value", place).alias("line"), F.count(F.lit(1)).alias("lines"))
+    found = first.where((F.col("lines") > 1) & (json_kind(parse_payload(F.col("line"))) == F.lit("OBJECT"))).select("file")
+    return named | {others[unquote(uri_path(r.file))] for r in found.collect()}
+
+
 def non_blank_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("value").rlike(r"^\s*$"))
 

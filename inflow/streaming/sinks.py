@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from inflow.sinks.tables import register_table
+from inflow.streaming.metrics import WRITTEN, counted
 from inflow.streaming.triggers import apply_trigger
 
 
@@ -36,7 +37,7 @@ def stream_to_table(
     running query (the caller decides whether to wait on it). With ``name``
     the table's data folder is registered in the catalog as well."""
     writer = (
-        df.writeStream.format(fmt)
+        counted(df, WRITTEN).writeStream.format(fmt)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint_dir(location))
         .option("path", data_dir(location))

@@ -4,7 +4,9 @@ from decimal import Decimal
 
 from pyspark.sql import types as T
 
+from inflow.config import FeedSpec
 from inflow.operators.quarantine import split_bad_csv_records
+from inflow.plans.files import read_feed_files
 from inflow.sources.files import inferred_csv_schema, scan_csv, scan_json, scan_json_lines, scan_text
 
 PAYMENTS = T.StructType(
@@ -106,3 +108,21 @@ def test_json_array_files_are_strict_about_kinds(spark, scratch):
     write(f"{scratch}/w/a.json", b'[{"name": 5, "at": 1772359200}, {"name": "ok", "at": "2026-03-01T10:00:00Z", "extra": 1}]')
     rows = sorted(scan_json(spark, f"{scratch}/w", schema).collect(), key=lambda r: str(r.name))
     assert [(r.name, r.at) for r in rows] == [(None, None), ("ok", dt.datetime(2026, 3, 1, 10, 0))]
+
+
+def test_json_lines_are_read_whole_under_any_name(spark, scratch):
+    import bz2
+
+    lines = "\n" + "".join(f'{{"a": {i}}}\n' for i in range(10))
+    schema = T.StructType.fromDDL("a bigint")
+    files = {"x.jsonl": lines, "x y.json": lines, "x": lines, "one.json": '{"a": 1}', "many.json": '[{"a": 1},\n{"a": 2}\n]', "tall.json": '{\n"a": 1\n}'}
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w") as fh:
+            fh.write(text)
+    with open(f"{scratch}/x.jsonl.bz2", "wb") as fh:
+        fh.write(bz2.compress(lines.encode()))
+    spec = FeedSpec("f", "file", "json", False, ",", schema, None, "raw.f", "append", None, None, None)
+    rows = {"x.jsonl": 10, "x y.json": 10, "x": 10, "x.jsonl.bz2": 10, "one.json": 1, "many.json": 2, "tall.json": 1}
+    for name, n in rows.items():
+        assert read_feed_files(spark, [f"{scratch}/{name}"], spec).where("a IS NOT NULL").count() == n, name
+    assert read_feed_files(spark, [f"{scratch}/{name}" for name in rows], spec).count() == sum(rows.values())

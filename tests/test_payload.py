@@ -110,3 +110,9 @@ def test_retried_events_keep_first(spark):
     df = spark.createDataFrame(rows, "value binary, topic string, partition int, offset bigint, timestamp timestamp")
     got = {r.event_id: (r.partition, r.offset) for r in dedupe_retried_events(df).collect()}
     assert got == {"a": (0, 7), "A ": (0, 9)}
+
+
+def test_value_too_large_to_parse_raises(spark):
+    large = spark.range(1).select(F.concat(F.lit('{"a": "'), F.repeat(F.lit("x"), 135_000_000), F.lit('"}')).alias("value"))
+    with pytest.raises(Exception, match="too large to parse"):
+        decode_json_payload(large, T.StructType.fromDDL("a string")).select(F.length("a")).collect()
