@@ -6,8 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inflow.operators.dedupe import latest_versions
+from inflow.config import feed_spec
+from inflow.functions.payload import decode_json_payload
+from inflow.operators.as_of import versions_as_of
+from inflow.operators.dedupe import RECORD_KEY, latest_versions
 from inflow.operators.incremental import incremental_tie_safe
+from inflow.operators.partitioning import spread
 from inflow.operators.versions import target_audit, version_history
 from inflow.sources.catalog import read_table
 
@@ -101,3 +105,39 @@ n AS (SELECT v.*, (SELECT min(w.last_update) FROM v w WHERE w.rental_id = v.rent
                    AND (v.last_update IS NULL OR w.last_update > v.last_update)) AS valid_to FROM v)
 SELECT *, valid_to IS NULL AS is_current FROM n
 """
+
+
+def run_events_with_rental_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every store event that names a rental, with that rental as it stood when the event happened.
+
+    Each log position counts once. The rental's versions are those that loads left in
+    the target and the one in the source; their times have no zone and are read as UTC.
+    """
+    spec = feed_spec(read_table(spark, tables_dir, "feed_specs"), "store_events")
+    decoded = decode_json_payload(spread(read_table(spark, tables_dir, "broker_records")), spec.schema, carry=RECORD_KEY)
+    events = decoded.where("rental_id IS NOT NULL AND event_ts IS NOT NULL").select(*RECORD_KEY, "event_id", "event_ts", "rental_id").distinct()
+    versions = read_table(spark, tables_dir, "rental_loaded").unionByName(read_table(spark, tables_dir, "rental_rows")).distinct()
+    utc = F.to_timestamp(F.concat(F.col("last_update").cast("string"), F.lit("Z")))
+    found = versions_as_of(events, versions.withColumn("since", utc), RENTAL_KEY, "event_ts", "since")
+    return found.select(*events.columns, *(f"version.{c}" for c in ("rental_date", "return_date", "amount", "last_update")))
+
+
+EVENTS_WITH_RENTAL_VERSION_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset",
+                  CASE WHEN value IS NOT NULL AND json_valid(decode(value)) THEN decode(value) END AS v FROM broker_records),
+o AS (SELECT topic, "partition", "offset", CASE WHEN json_type(v) = 'OBJECT' THEN v END AS o FROM r),
+e AS (SELECT topic, "partition", "offset",
+             CASE WHEN json_type(o, '$.event_id') = 'VARCHAR' THEN o ->> '$.event_id' END AS event_id,
+             CASE WHEN json_type(o, '$.event_ts') = 'VARCHAR' THEN
+                  CASE WHEN regexp_matches(o ->> '$.event_ts', '([zZ]|[+-][0-9]{2}(:?[0-9]{2})?)$')
+                       THEN TRY_CAST(o ->> '$.event_ts' AS TIMESTAMPTZ)
+                       ELSE TRY_CAST(o ->> '$.event_ts' AS TIMESTAMP) AT TIME ZONE 'UTC' END END AS event_ts,
+             CASE WHEN json_type(o, '$.rental_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(o ->> '$.rental_id' AS BIGINT) END AS rental_id
+      FROM o),
+v AS (SELECT * FROM rental_loaded UNION SELECT * FROM rental_rows),
+j AS (SELECT e.*, v.rental_date, v.return_date, v.amount, v.last_update,
+             rank() OVER (PARTITION BY e.topic, e."partition", e."offset" ORDER BY v.last_update DESC NULLS LAST) AS place
+      FROM e LEFT JOIN v ON v.rental_id = e.rental_id AND coalesce(v.last_update AT TIME ZONE 'UTC' <= e.event_ts, true)
+      WHERE e.rental_id IS NOT NULL AND e.event_ts IS NOT NULL)
+SELECT * EXCLUDE (place) FROM j WHERE place = 1
+"""

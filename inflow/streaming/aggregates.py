@@ -1,9 +1,9 @@
 """Streaming aggregates over message records, restartable from a checkpoint.
 
-Each record position counts once: a streaming ``dropDuplicates`` on (topic,
-partition, offset) keeps the positions seen in the state store (use the
-RocksDB provider for large logs). No watermark is set, so no record is
-ever dropped as late; the price is state that grows with the distinct positions.
+Each record position (topic, partition, offset) counts once. Counts keep the positions
+seen as bitmaps. Totals need the records themselves: a streaming ``dropDuplicates``
+keeps an entry for each position in the state store (use the RocksDB provider for
+large logs). No watermark is set, so no record is ever dropped as late.
 """
 
 from __future__ import annotations
@@ -16,10 +16,22 @@ from inflow.functions.payload import decode_json_payload
 from inflow.operators.dedupe import RECORD_KEY
 
 
-def records_per_topic_hour(records: DataFrame) -> DataFrame:
-    """Distinct records per topic and whole UTC hour of record time."""
-    unique = records.select(*RECORD_KEY, "timestamp").dropDuplicates(RECORD_KEY)
-    counted = unique.groupBy("topic", F.window("timestamp", "1 hour")).agg(F.count(F.lit(1)).alias("records"))
+def record_positions(records: DataFrame) -> DataFrame:
+    """The positions read so far, as one bitmap per topic, partition, UTC hour of record
+    time and block of 32,768 offsets.
+
+    A position read again sets the same bit, so state grows by about a bit per record
+    where offsets are dense, and no record is dropped as late."""
+    # Spark's bitmap blocks begin at 1, offsets at 0.
+    offset = F.col("offset") + 1
+    return records.groupBy(
+        "topic", "partition", F.window("timestamp", "1 hour"), F.bitmap_bucket_number(offset).alias("block")
+    ).agg(F.bitmap_construct_agg(F.bitmap_bit_position(offset)).alias("positions"))
+
+
+def records_per_topic_hour(positions: DataFrame) -> DataFrame:
+    """Distinct records per topic and whole UTC hour of record time, from ``record_positions``."""
+    counted = positions.groupBy("topic", "window").agg(F.sum(F.bitmap_count("positions")).alias("records"))
     return counted.select(
         "topic", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "records"
     )

@@ -7,6 +7,8 @@ file sink's commit log makes each micro-batch land exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,14 +61,16 @@ def stream_to_snapshot(
     trigger: str = "availableNow",
     fmt: str = "parquet",
     query_name: str | None = None,
+    summarized: Callable[[DataFrame], DataFrame] = lambda df: df,
 ) -> StreamingQuery:
     """Run a streaming aggregation in complete mode and replace the table in
     ``data`` with the full result after each micro-batch (an idempotent
     overwrite, so a retried batch writes the same snapshot). Aggregation state
-    lives in the checkpoint beside the table."""
+    lives in the checkpoint beside the table. ``summarized`` turns the full result
+    into what the table shows."""
 
     def write_snapshot(batch: DataFrame, _epoch: int) -> None:
-        batch.write.format(fmt).mode("overwrite").save(data_dir(location))
+        summarized(batch).write.format(fmt).mode("overwrite").save(data_dir(location))
 
     writer = (
         df.writeStream.outputMode("complete")

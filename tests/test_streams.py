@@ -1,7 +1,7 @@
 import datetime as dt
 
 from inflow.sources.broker import RECORD_SCHEMA, kafka_options, stream_record_files
-from inflow.streaming.aggregates import records_per_topic_hour
+from inflow.streaming.aggregates import record_positions, records_per_topic_hour
 from inflow.streaming.sinks import data_dir, stream_to_snapshot, stream_to_table
 
 
@@ -13,6 +13,11 @@ def rec(topic, part, off, hour):
     return (b"k", b"{}", topic, part, off, dt.datetime(2026, 3, 1, hour, 30), 0)
 
 
+def count_hours(spark, watched, target):
+    positions = record_positions(stream_record_files(spark, watched))
+    stream_to_snapshot(positions, target, summarized=records_per_topic_hour).awaitTermination()
+
+
 def test_restart_resumes_without_loss_or_repeat(spark, scratch):
     watched, target = f"{scratch}/watched", f"{scratch}/raw"
     records(spark, [rec("a", 0, i, 1) for i in range(5)]).write.mode("append").parquet(watched)
@@ -28,9 +33,9 @@ def test_hourly_counts_count_each_position_once(spark, scratch):
     watched, target = f"{scratch}/watched", f"{scratch}/counts"
     first = [rec("a", 0, 1, 1), rec("a", 0, 1, 1), rec("a", 1, 1, 1), rec("b", 0, 1, 3)]
     records(spark, first).write.mode("append").parquet(watched)
-    stream_to_snapshot(records_per_topic_hour(stream_record_files(spark, watched)), target).awaitTermination()
+    count_hours(spark, watched, target)
     records(spark, [rec("a", 0, 1, 1), rec("a", 0, 2, 1)]).write.mode("append").parquet(watched)
-    stream_to_snapshot(records_per_topic_hour(stream_record_files(spark, watched)), target).awaitTermination()
+    count_hours(spark, watched, target)
     got = {(r.topic, r.window_start.hour): r.records for r in spark.read.parquet(data_dir(target)).collect()}
     assert got == {("a", 1): 3, ("b", 3): 1}
 
@@ -45,8 +50,7 @@ def test_kafka_options_pass_security_through():
 def test_bounded_lateness_dedupe_counts_copies_once(spark, scratch):
     watched, target = f"{scratch}/watched", f"{scratch}/bounded"
     records(spark, [rec("a", 0, 1, 1), rec("a", 0, 1, 1), rec("a", 0, 2, 1)]).write.mode("append").parquet(watched)
-    counts = records_per_topic_hour(stream_record_files(spark, watched))
-    stream_to_snapshot(counts, target).awaitTermination()
+    count_hours(spark, watched, target)
     assert [r.records for r in spark.read.parquet(data_dir(target)).collect()] == [2]
 
 
@@ -96,3 +100,15 @@ def test_file_stream_reads_nested_folders(spark, scratch):
     spec = FeedSpec("f", "file", "json", False, ",", schema, None, "raw.f", "append", None, None, "availableNow")
     ingest_file_stream(spark, f"{scratch}/landing", spec, f"{scratch}/t").awaitTermination()
     assert sorted(r.n for r in spark.read.parquet(data_dir(f"{scratch}/t")).collect()) == [1, 2]
+
+
+def test_state_of_hourly_counts_does_not_grow_with_records(spark, scratch):
+    watched, target = f"{scratch}/watched", f"{scratch}/counts"
+    numbered = spark.range(100_000).selectExpr(
+        "CAST(NULL AS binary) AS key", "CAST(NULL AS binary) AS value", "'a' AS topic", "0 AS partition", "id AS offset",
+        "timestamp'2026-03-01 01:00:00' AS timestamp", "0 AS timestampType")
+    numbered.write.parquet(watched)
+    query = stream_to_snapshot(record_positions(stream_record_files(spark, watched)), target, summarized=records_per_topic_hour)
+    query.awaitTermination()
+    assert [r.records for r in spark.read.parquet(data_dir(target)).collect()] == [100_000]
+    assert sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"]) == 4
