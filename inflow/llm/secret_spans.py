@@ -30,8 +30,12 @@ KINDS = {
 ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 BASE64_CODED = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 BASE64_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[A-Za-z0-9+/_-]++)++={0,2}")
+#: Escaped percent signs of several layers; all but the last can be unwrapped at once.
+NESTED = re.compile(r"%(?:25){2,}")
 #: Compressed layers are read in windows of so many bytes that share an overlap, so their size is no limit.
 WINDOW, OVERLAP = 1 << 22, 1 << 14
+#: What a code that is not complete at the end of a window may consist of.
+CODED = bytes(range(33, 127)) + b"\r\n"
 
 Span = tuple[str, int, int]
 
@@ -82,18 +86,22 @@ def _inflated(chunks: Iterator[bytes]) -> Iterator[bytes]:
 
 def _as_text(data: bytes) -> Iterator[str]:
     """The texts that decoded bytes may hold: their own, and what they inflate to, as
-    often as that is compressed again and was not seen before."""
+    often as that is compressed again and was not seen before. A code at the end of a
+    window waits for the next one, so only the longest code must fit memory."""
     seen, depth = set(), 0
     while True:
         chunks = iter([data])
         for _ in range(depth):
             chunks = _inflated(chunks)
-        digest, head, tail = sha256(), b"", b""
+        digest, head, rest = sha256(), b"", b""
         for chunk in chunks:
             digest.update(chunk)
             head = head if len(head) > 2 else head + chunk[:3]
-            yield from _readings(tail + chunk)
-            tail = (tail + chunk)[-OVERLAP:]
+            rest += chunk
+            if (end := len(rest.rstrip(CODED))) > OVERLAP:
+                yield from _readings(rest[:end])
+                rest = rest[end - OVERLAP :]
+        yield from _readings(rest)
         if not _compressed(head) or digest.digest() in seen:
             return
         seen.add(digest.digest())
@@ -160,7 +168,7 @@ def all_spans(text: str) -> list[Span]:
         if part not in seen:
             seen.add(part)
             found.update((kind, start, end) for kind, *_ in base_spans(layer))
-            work += ((start, end, inner) for _, _, inner in encoded_parts(layer))
+            work += ((start, end, inner) for _, _, inner in encoded_parts(NESTED.sub("%25", layer)))
     order = list(KINDS)
     return sorted(found, key=lambda s: (s[1], order.index(s[0]), s[2]))
 
