@@ -31,7 +31,7 @@ ENDS = {
 }
 #: Elements, roles and words in classes and ids that mark what is not part of an article.
 OUTSIDE = set(
-    "head script style noscript template nav header footer aside form iframe button select textarea svg object dialog menu".split()
+    "head script style noscript template nav header footer aside iframe button select textarea svg object dialog menu".split()
 )
 OUTSIDE_ROLES = set("alert banner complementary contentinfo dialog menu navigation search".split())
 OUTSIDE_WORDS = set(
@@ -41,7 +41,8 @@ OUTSIDE_WORDS = set(
 )
 #: Those of them that also name a layout around the article.
 LAYOUT_WORDS = set("banner footer header masthead menu nav navbar navigation share sharing sidebar social toolbar widget".split())
-NEVER_OUTSIDE = {"html", "body", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+NEVER_OUTSIDE = {"html", "body", "main"} | HEADINGS
 CONTENT_WORDS = set("article content entry main post story text".split())
 
 
@@ -58,9 +59,9 @@ def _outside(tag: str, attributes: dict[str, str | None]) -> bool:
 
 
 def _marks(tag: str, attributes: dict[str, str | None]) -> set[str]:
-    """Words in the element's class and id that speak against an article."""
+    """What speaks against an article: words in the element's class and id, or that it is a form."""
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split() if tag not in NEVER_OUTSIDE else []
-    return {w for words in map(_words, names) if words and words[0] not in ("with", "has", "no") for w in words} & OUTSIDE_WORDS
+    return {w for words in map(_words, names) if words and words[0] not in ("with", "has", "no") for w in words} & OUTSIDE_WORDS | {tag} & {"form"}
 
 
 class _Page(HTMLParser):
@@ -75,6 +76,7 @@ class _Page(HTMLParser):
         self.marked: tuple[int, ...] = ()
         self.marks_of: list[tuple[int, ...]] = []
         self.article_elsewhere = False
+        #: Whether what follows is left out; "title" in the header of an article.
         self.path, self.outside = "", False
         self.blocks: list[tuple[str, str, int]] = []
         self.parts: list[str] = []
@@ -139,12 +141,18 @@ class _Page(HTMLParser):
         attributes = dict(attrs)
         marks = _marks(tag, attributes)
         outside = self.outside or _outside(tag, attributes) or bool(marks and tag not in BLOCKS)
+        if tag == "header" and not self.outside and any(t == "article" for t, *_ in self.open):
+            outside = "title"
+        elif tag in HEADINGS and self.outside == "title":
+            # Of an article's own header, the headings belong to it.
+            outside = False
         if outside or tag in BLOCKS:
             self.open.append((tag, self.path, self.outside, self.marked))
             self.outside = outside
             if marks and not outside:
                 self.marked += (len(self.layout),)
-                self.layout.append(tag == "article" or marks <= LAYOUT_WORDS)
+                # Some sites wrap the whole page in a form.
+                self.layout.append(tag == "article" or marks <= LAYOUT_WORDS | {"form"})
             elif tag in ("article", "main") and not outside:
                 self.holds.update(self.marked)
                 self.article_elsewhere |= not self.marked

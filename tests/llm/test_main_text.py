@@ -39,3 +39,11 @@ def test_names_of_a_layout_do_not_lose_the_article():
         f"<div class='content'><p>{text}</p><div class='comments'><p>{'wrong ' * 99}</p></div></div>",
     ):
         assert article(f"<html><body>{page}</body></html>", None) == text.strip(), page
+
+
+def test_articles_in_a_form_and_titles_in_a_header():
+    text, rest = "right " * 30, "<nav>wrong</nav><form><label>wrong</label><input></form>"
+    page = f"<body><form id='aspnetForm'><div class='page'><p>{text}</p></div></form>{rest}</body>"
+    assert article(page, None) == text.strip()
+    page = f"<body><header><h1>wrong</h1></header><article><header><h1>Title</h1><p>wrong</p></header><p>{text}</p></article>{rest}</body>"
+    assert article(page, None) == f"Title\n\n{text.strip()}"
