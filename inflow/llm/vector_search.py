@@ -88,11 +88,12 @@ def _matrix(vectors: pa.Array | pd.Series) -> np.ndarray:
 
 
 def best_matches(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row of the query, row of the vector and inner product of each query's ``k`` best vectors."""
-    k = min(k, len(vectors))
+    """Row of the query, row of the vector and inner product of each query's ``k`` best
+    vectors, and of all others that are as near as the last of them."""
     rough = queries @ vectors.T
-    chosen = np.argpartition(-rough, k - 1, axis=1)[:, :k].ravel() if k else np.zeros(0, int)
-    of = np.repeat(np.arange(len(queries)), k)
+    least = np.partition(rough, -k, axis=1)[:, -k, None] if k < len(vectors) else np.full((len(queries), 1), -np.inf)
+    # The product of whole matrices may round the last digits in another way.
+    of, chosen = np.nonzero(rough >= least - 1e-12 * np.abs(rough).max(initial=0))
     return of, chosen, np.einsum("ij,ij->i", queries[of], vectors[chosen])
 
 
@@ -173,6 +174,7 @@ def nearest_vectors(
     asking = rows.where(is_query).select("vector").distinct().withColumn("queried", F.lit(True))
     nodes = stored(
         few.groupBy("vector").agg(F.array_sort(F.collect_set("id")).alias("ids")).join(asking, "vector", "left")
+        .orderBy(F.col("ids")[0])  # Then the smaller of two numbers has the smaller id, which decides ties.
         .select(F.monotonically_increasing_id().alias("node"), "vector", "ids", F.coalesce("queried", F.lit(False)).alias("queried"))
     )
     length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)

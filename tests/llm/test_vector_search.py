@@ -48,3 +48,9 @@ def test_copies_and_odd_vectors(spark):
     assert nearest_vectors(vectors.limit(0), F.col("id") % 20 == 0).count() == 0
     few = nearest_vectors(vectors.where("vec_id IN (20, 21, 105)"), F.col("id") % 20 == 0).collect()
     assert [(r.rank, r.vec_id) for r in few] == [(1, 21), (2, 105)]
+
+
+def test_equally_near_vectors_go_by_id(spark):
+    rows = [(i, [1.0, float(i % 7), float(i)]) for i in range(1, 200)] + [(1000, [1.0, 0.0, 0.0])]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") == 1000)
+    assert [(r.rank, r.vec_id, r.score) for r in found.orderBy("rank").collect()] == [(i, i, 1.0) for i in range(1, 21)]
