@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inflow.functions.payload import PARSED, computed_once, json_kind, member, with_parsed_payload
-from inflow.sources.files import csv_reader
+from inflow.sources.files import csv_reader, file_path
 
 CORRUPT = "_corrupt_record"
 
@@ -65,7 +65,7 @@ def split_bad_csv_records(
         .option("columnNameOfCorruptRecord", CORRUPT)
         .schema(read_schema)
         .csv(list(paths))
-        .select("*", F.col("_metadata.file_path").alias("_file"))
+        .select("*", file_path().alias("_file"))
     )
     # The parser type-checks only the columns a query needs, so the quarantine
     # references every declared column; for a bad record the raw text is

@@ -13,7 +13,7 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,11 @@ def _read(spark: SparkSession, options: Mapping[str, str] | None = None):
     return spark.read.option("recursiveFileLookup", "true").options(**(options or {}))
 
 
+def file_path() -> Column:
+    """Where a row's file lies, as the file system names it and not as a URL does."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def _apply_schema(reader, schema):
     return reader.schema(schema) if schema is not None else reader
 

@@ -126,3 +126,10 @@ def test_json_lines_are_read_whole_under_any_name(spark, scratch):
     for name, n in rows.items():
         assert read_feed_files(spark, [f"{scratch}/{name}"], spec).where("a IS NOT NULL").count() == n, name
     assert read_feed_files(spark, [f"{scratch}/{name}" for name in rows], spec).count() == sum(rows.values())
+
+
+def test_quarantine_names_files_as_they_are(spark, scratch):
+    path = f"{scratch}/a b+é.csv"
+    write(path, b"1,x,2026-03-01T00:00:00Z,n\n")
+    _, bad = split_bad_csv_records(spark, [path], PAYMENTS, header=False, delimiter=",")
+    assert [r.path.removeprefix("file:").lstrip("/") for r in bad.collect()] == [path.lstrip("/")]
