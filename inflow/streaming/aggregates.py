@@ -21,7 +21,8 @@ def record_positions(records: DataFrame) -> DataFrame:
     time and block of 32,768 offsets.
 
     A position read again sets the same bit, so state grows by about a bit per record
-    where offsets are dense, and no record is dropped as late."""
+    where offsets are dense, and no record is dropped as late. A bitmap takes 4 kB however
+    few records it holds, which suits partitions with thousands of records an hour."""
     # Spark's bitmap blocks begin at 1, offsets at 0.
     offset = F.col("offset") + 1
     return records.groupBy(
