@@ -3,13 +3,15 @@
 A text is cut into words at the places that no vocabulary piece spans. The
 words of a whole batch lie in one flat symbol array, and every round merges in
 each word its pair of best rank, until no word has a pair left. Words already
-seen are looked up, so a round works on new words only.
+seen are looked up, so a round works on new words only. Very long words are merged
+in stretches that are then joined.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections import ChainMap
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -33,6 +35,8 @@ class PieceEncoder:
 
     #: Words remembered between batches; beyond it the memory starts anew.
     REMEMBERED_WORDS = 250_000
+    #: Longer words, such as runs of spaces or encoded images, are merged in stretches of this length.
+    STRETCH = 256
 
     def __init__(self, model: bytes):
         self.processor = sp = SentencePieceProcessor(model_proto=model)
@@ -78,6 +82,7 @@ class PieceEncoder:
         inner = "".join(sorted({c for p in long for c in p} - {SPACE}))
         self.words = re.compile(f"{SPACE}*[{re.escape(inner)}]+|{SPACE}+|.", re.DOTALL).findall
         self.known: dict[str, bytes] = {}
+        self.symbols_of = lru_cache(1 << 14)(lambda text: self._merged([text])[0])
 
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and id of the piece that each pair of neighbours makes."""
@@ -86,7 +91,7 @@ class PieceEncoder:
         return np.where(self.pair_keys[at] == key, self.pair_ranks[at], NO_PAIR), self.pair_ids[at]
 
     def _merged(self, words: list[str]) -> list[list[int]]:
-        """The ids of each word, by merge rounds over all of them together."""
+        """The symbols of each word, by merge rounds over all of them together."""
         flat = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)
         symbols = self.of_character[flat]
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
@@ -122,11 +127,41 @@ class PieceEncoder:
         order = np.argsort(word, kind="stable")
         word, symbols = word[order], symbols[order]
         ends = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
-        ids = symbols.tolist()
-        ids = [ids[a:b] for a, b in zip([0, *ends], ends)]
-        for i in np.unique(word[symbols >= self.first_character]):
-            ids[i] = list(chain.from_iterable(map(self._with_bytes, ids[i])))
-        return ids
+        found = symbols.tolist()
+        return [found[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _text(self, symbols: list[int]) -> str:
+        known = self.processor.id_to_piece
+        return "".join(known(s) if s < self.first_character else chr(s - self.first_character) for s in symbols)
+
+    def _fit(self, left: int, right: int) -> bool:
+        """Whether two symbols stay apart when their joint text is merged. A word's merges give
+        a row of symbols exactly if each of them fits the next."""
+        return self.symbols_of(self._text([left, right])) == [left, right]
+
+    def _merged_long(self, word: str) -> list[int]:
+        """The symbols of a long word, in time that grows with its length: its stretches are merged
+        apart, and where two do not fit, the symbols around their border are merged anew,
+        from more of the text until they fit what surrounds them."""
+        stretches = [word[i : i + self.STRETCH] for i in range(0, len(word), self.STRETCH)]
+        apart = list(dict.fromkeys(stretches))
+        merged = dict(zip(apart, self._merged(apart)))
+        done: list[int] = []
+        for following in map(merged.__getitem__, stretches):
+            if not done or self._fit(done[-1], following[0]):
+                done += following
+                continue
+            before = after = 1
+            while True:
+                joint = self.symbols_of(self._text(done[-before:] + following[:after]))
+                left = before >= len(done) or self._fit(done[-before - 1], joint[0])
+                right = after >= len(following) or self._fit(joint[-1], following[after])
+                if left and right:
+                    break
+                before, after = before if left else 2 * before, after if right else 2 * after
+            done[-before:] = joint
+            done += following[after:]
+        return done
 
     def _with_bytes(self, symbol: int) -> list[int]:
         """A character outside the vocabulary becomes the ids of its UTF-8 bytes."""
@@ -134,6 +169,11 @@ class PieceEncoder:
             return [symbol]
         return [self.byte_ids[b] for b in chr(symbol - self.first_character).encode()]
 
+    def _ids(self, symbols: list[int]) -> bytes:
+        if max(symbols) >= self.first_character:
+            symbols = list(chain.from_iterable(map(self._with_bytes, symbols)))
+        return np.array(symbols, dtype=np.int32).tobytes()
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         split = [self.words(self.processor.normalize(t)) if t else [] for t in texts]
         new = list(set(chain.from_iterable(split)).difference(self.known))
@@ -141,8 +181,11 @@ class PieceEncoder:
             if len(self.known) + len(new) > self.REMEMBERED_WORDS:
                 self.known = {}
                 new = list(set(chain.from_iterable(split)))
-            self.known.update(zip(new, (np.array(ids, dtype=np.int32).tobytes() for ids in self._merged(new))))
-        known = self.known.__getitem__
+            short = [w for w in new if len(w) <= self.STRETCH]
+            if short:
+                self.known.update(zip(short, map(self._ids, self._merged(short))))
+        long = {w: self._ids(self._merged_long(w)) for w in new if len(w) > self.STRETCH}
+        known = ChainMap(long, self.known).__getitem__ if long else self.known.__getitem__
         return [np.frombuffer(b"".join(map(known, words)), dtype=np.int32).tolist() for words in split]
 
     def decode(self, ids: list[int]) -> str:

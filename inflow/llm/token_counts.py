@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +26,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 STRETCH = 1024
 #: A space after another kind of character always begins a token.
 CUT = re.compile(r"(?<=\S) ")
+#: White space as the pattern has it. Such a run is one part of the split but for its last
+#: character, which goes with the text that follows; the pattern itself fails on very long runs.
+LONG_SPACE = re.compile(rf"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{STRETCH},}}")
 
 TREE = "struct<chars: array<int>, tokens: array<int>>"
 EDITS = "array<struct<start: int, end: int, text: string>>"
@@ -32,12 +36,22 @@ Edit = tuple[int, int, str]
 
 
 def stretches(text: str) -> list[str]:
-    """``text`` in pieces of at least ``STRETCH`` characters (the last may be shorter)."""
+    """``text`` in pieces of at least ``STRETCH`` characters, but for those before a long
+    run of white space, which is a piece of its own, and at the end."""
     found, start = [], 0
-    while cut := CUT.search(text, start + STRETCH):
-        found.append(text[start : cut.start()])
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        found += [*_between_runs(text, start, run.start()), text[run.start() : end]]
+        start = end
+    return [*found, *_between_runs(text, start, len(text))] or [""]
+
+
+def _between_runs(text: str, start: int, end: int) -> Iterator[str]:
+    while cut := CUT.search(text, start + STRETCH, end):
+        yield text[start : cut.start()]
         start = cut.start()
-    return [*found, text[start:]]
+    if start < end:
+        yield text[start:end]
 
 
 class CountTree:
@@ -55,15 +69,21 @@ class CountTree:
         leaves = 1 << (len(parts) - 1).bit_length()
         tree = cls(np.zeros(2 * leaves, np.int32), np.zeros(2 * leaves, np.int32), encoding)
         for leaf, part in enumerate(parts):
-            tree._fill(leaf, part)
+            tree._fill(leaf, [part])
         for node in range(leaves - 1, 0, -1):
             tree._add_up(node)
         return tree
 
-    def _fill(self, leaf: int, part: str) -> None:
-        self.chars[self.leaves + leaf] = len(part)
-        self.tokens[self.leaves + leaf] = len(self.encoding.encode_ordinary(part)) if part else 0
-        self.encoded += len(part)
+    def _fill(self, leaf: int, parts: list[str]) -> None:
+        chars = sum(map(len, parts))
+        self.chars[self.leaves + leaf] = chars
+        self.tokens[self.leaves + leaf] = sum(map(self._count, parts))
+        self.encoded += chars
+
+    def _count(self, part: str) -> int:
+        if LONG_SPACE.fullmatch(part):
+            return len(self.encoding._encode_single_piece(part))
+        return len(self.encoding.encode_ordinary(part))
 
     def _add_up(self, node: int) -> None:
         for sums in (self.chars, self.tokens):
@@ -84,7 +104,10 @@ class CountTree:
         regions: list[list] = []
         last = max(len(text) - 1, 0)
         for start, end, new in sorted(edits):
-            first, begin = self.leaf_at(min(max(start - 1, 0), last))
+            before = start
+            while before and text[before - 1].isspace():
+                before -= 1
+            first, begin = self.leaf_at(min(max(before - 1, 0), last))
             final, at = self.leaf_at(min(end, last))
             stop = at + int(self.chars[self.leaves + final])
             if regions and first <= regions[-1][1]:
@@ -99,9 +122,8 @@ class CountTree:
                 at = end
             pieces = stretches("".join([*parts, text[at:stop]]))
             room = final - first
-            pieces = [*pieces[:room], "".join(pieces[room:])] + [""] * (room + 1 - len(pieces))
-            for leaf, piece in enumerate(pieces[: room + 1], first):
-                self._fill(leaf, piece)
+            for n in range(room + 1):
+                self._fill(first + n, pieces[n : n + 1] if n < room else pieces[room:])
             low, high = (self.leaves + first) // 2, (self.leaves + final) // 2
             while low:
                 for node in range(low, high + 1):
@@ -161,8 +183,9 @@ class TokenCounter:
         return recount_texts(F.coalesce(text, F.lit("")), tree, edits)
 
 
-#: E-mail addresses and numbers of ten or more digits, which may be grouped.
-CONTACTS = r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+|\+?\d(?:[ ()./-]?\d){9,}"
+#: E-mail addresses and numbers of ten or more digits, which may be grouped. An address is
+#: looked for only where one can begin, as trying every letter of a very long word takes too long.
+CONTACTS = r"(?:(?<![\w.+-])|(?<=[\w-])(?=[.+]))[\w.+-]++@[\w-]+(?:\.[\w-]+)+|\+?\d(?:[ ()./-]?\d){9,}"
 
 
 def masking_edits(text: str | Column, pattern: str = CONTACTS, mask: str = "[removed]") -> Column:

@@ -20,6 +20,18 @@ def test_ids_equal_those_of_the_library(pieces):
     assert pieces.encode(texts) == pieces.processor.encode(texts)
 
 
+def test_long_words_equal_those_of_the_library(pieces):
+    draw = random.Random(2)
+    texts = [part * (3000 // len(part)) for part in (" ", "...", "=", "ha", "abc", "-=", "\n", "日本", "aab")]
+    texts += ["".join(draw.choices(letters, k=2500)) for letters in ("ab", "etaoin", "ACGT", "abcdefghijklmnopqrstuvwxyz0123456789+/", "a=-.") for _ in range(20)]
+    assert pieces.encode(texts) == pieces.processor.encode(texts)
+
+
+def test_millions_of_spaces(pieces):
+    text = "a" + " " * 10_000_000 + "b"
+    assert pieces.encode([text]) == [pieces.processor.encode(text)]
+
+
 def test_forgetting_words_changes_nothing(pieces):
     texts = ["one two three", "four five six", "one six"] * 3
     small = PieceEncoder(pieces.processor.serialized_model_proto())

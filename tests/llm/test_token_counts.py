@@ -47,3 +47,29 @@ def test_only_touched_stretches_are_encoded(spark, ranks_path):
         assert r.n_tokens_masked == len(words.encode_ordinary(re.sub(CONTACTS, "[removed]", text)))
         assert r.chars_encoded_again <= 3 * STRETCH and (r.chars_encoded_again > 0) == (r.n_edits > 0)
     assert count_through_masking(docs.limit(0), ranks_path).count() == 0
+
+
+def test_very_long_runs_are_counted(spark, ranks_path):
+    docs = spark.createDataFrame([(1,), (2,), (3,)], "doc_id long").withColumn("text", F.expr(
+        "CASE doc_id WHEN 1 THEN concat('a', repeat(' ', 10000000), 'b') WHEN 2 THEN repeat('x', 1000000) ELSE repeat('\\n', 2000000) END"))
+    with open(ranks_path, "rb") as f:
+        words = encoding(f.read())
+    got = {r.doc_id: r.n_tokens for r in count_through_masking(docs, ranks_path).collect()}
+    spaces = words._encode_single_piece(" " * 9_999_999)
+    assert got == {1: 2 + len(spaces), 2: len(words.encode_ordinary("x" * 1_000_000)), 3: len(words._encode_single_piece("\n" * 2_000_000))}
+
+
+def test_edits_next_to_long_white_space(ranks_path):
+    with open(ranks_path, "rb") as f:
+        words = encoding(f.read())
+    draw = random.Random(5)
+    for _ in range(150):
+        text = "".join(draw.choice([" " * 1500, "\n" * 1100, " y", "ab", "\n", " ", "word " * 300]) for _ in range(12))
+        tree = CountTree.of(text, words)
+        for _ in range(3):
+            assert tree.tokens[1] == len(words.encode_ordinary(text)) and tree.chars[1] == len(text)
+            start = draw.randrange(len(text) + 1)
+            end = min(len(text), start + draw.choice([0, 1, 2, 1600]))
+            new = draw.choice(["", "x", " ", " " * 1200])
+            tree.edit(text, [(start, end, new)])
+            text = text[:start] + new + text[end:]
