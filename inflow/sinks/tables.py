@@ -86,6 +86,13 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
+def move_table(spark: SparkSession, name: str, location: str) -> None:
+    """Let the catalog table ``name`` read the data at ``location`` from now on; no data is moved."""
+    escaped = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{escaped}'")
+    spark.catalog.refreshTable(name)
+
+
 def _same_schema(a, b) -> bool:
     """Whether both have the same columns, whatever their order and whether they may hold nulls."""
     fa, fb = ({f.name.lower(): f.dataType.simpleString() for f in s.fields} for s in (a, b))
