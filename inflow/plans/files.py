@@ -17,7 +17,7 @@ from inflow.functions.names import map_columns, standardize_columns
 from inflow.functions.payload import decode_json_payload
 from inflow.sinks.archive import ArchivedLoad, load_and_archive
 from inflow.sinks.tables import LoadSummary, write_table
-from inflow.sources.files import json_lines_files, non_blank_lines, scan_csv, scan_files, scan_json, scan_text
+from inflow.sources.files import csv_settings, json_lines_files, non_blank_lines, read_typed_csv, scan_csv, scan_files, scan_json, scan_text
 from inflow.streaming.metrics import READ, counted
 from inflow.streaming.sinks import stream_to_table
 
@@ -143,14 +143,8 @@ def stream_feed_files(
     if fmt == "json":
         return reader.options(**options).json(folder)
     if fmt == "csv":
-        return (
-            reader.option("header", spec.header)
-            .option("sep", spec.delimiter)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .options(**options)
-            .csv(folder)
-        )
+        settings = {**csv_settings(bool(spec.header), spec.delimiter or ",", True), **options}
+        return reader.options(**settings).csv(folder) if spec.schema is None else read_typed_csv(base, folder, spec.schema, settings)
     if fmt == "text":
         return reader.option("lineSep", "\n").options(**options).text(folder)
     return reader.format(fmt).options(**options).load(folder)

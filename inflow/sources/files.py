@@ -130,8 +130,8 @@ def scan_json_lines(
     return decode_json_payload(lines, schema)
 
 
-def csv_reader(spark: SparkSession, header: bool, delimiter: str, multi_line: bool = True):
-    """The CSV reader settings shared by typed reads, inference and quarantine:
+def csv_settings(header: bool, delimiter: str, multi_line: bool = True) -> dict[str, str]:
+    """The CSV reader settings shared by typed reads, streams, inference and quarantine:
     records may span lines inside quotes, doubled quotes escape a quote, text
     is kept exactly (no trimming), CRLF and a leading byte-order mark are
     tolerated, and empty fields are null.
@@ -139,16 +139,47 @@ def csv_reader(spark: SparkSession, header: bool, delimiter: str, multi_line: bo
     ``multi_line`` parses each file as a whole, which quoted line breaks need
     but which keeps a file in one task; feeds known to have no quoted line
     breaks can turn it off so large files split across tasks."""
-    return (
-        _read(spark)
-        .option("header", header)
-        .option("sep", delimiter)
-        .option("multiLine", multi_line)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("timeZone", "UTC")
-    )
+    return {
+        "header": str(header), "sep": delimiter, "multiLine": str(multi_line),
+        "quote": '"', "escape": '"', "mode": "PERMISSIVE", "timeZone": "UTC",
+    }
+
+
+def csv_reader(spark: SparkSession, header: bool, delimiter: str, multi_line: bool = True):
+    return _read(spark, csv_settings(header, delimiter, multi_line))
+
+
+def read_typed_csv(reader, paths: str | list[str], schema: T.StructType, settings: Mapping[str, str]) -> DataFrame:
+    """Delimited text with line breaks inside quotes exactly as they are, by a batch or stream ``reader``.
+
+    Spark guesses a file's line separator and writes it as a line feed inside quotes too; a
+    wrong guess joins records. So lines end at line feeds here, and a carriage return
+    before one is taken off the record's last field. Fields are read as text for that, and
+    those of other types then parsed by the same ``settings``. A ``lineSep`` among these
+    says how lines end, and nothing is taken off.
+    """
+    given = {k.lower(): v for k, v in settings.items()}
+    reader = reader.options(**settings)
+    if "linesep" in given:
+        return reader.schema(schema).csv(paths)
+    names = [f.name for f in schema.fields]
+    raw = reader.option("lineSep", "\n").schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).csv(paths)
+    texts, last = {}, F.lit(True)
+    for name in reversed(names):
+        text = col(name)
+        ends_line = last & text.endswith("\r")
+        texts[name] = F.when(ends_line, F.nullif(F.regexp_replace(text, r"\r\z", ""), F.lit(given.get("nullvalue", "")))).otherwise(text)
+        blank_line = last & (text == "\r")
+        last = last & text.isNull()
+    lines = raw.where(~F.coalesce(blank_line, F.lit(False))).select(*(texts[n].alias(n) for n in names))
+    others = [f for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+    if not others:
+        return lines
+    plain = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", **settings, "header": "false"}
+    values = F.from_csv(F.to_csv(F.struct(*(col(f.name) for f in others)), plain), T.StructType(others).toDDL(), plain)
+    parsed = lines.withColumn("__inflow_values", values)
+    return parsed.select(*(
+        col(f.name) if isinstance(f.dataType, T.StringType) else F.col("__inflow_values").getField(f.name).alias(f.name) for f in schema.fields))
 
 
 def scan_csv(
@@ -174,13 +205,13 @@ def scan_csv(
         raw = csv_reader(spark, header, delimiter, multi_line).options(**(options or {})).csv(files)
         types = infer_csv_types(raw)
         df = raw.select(*[(instant(col(c)) if t == "timestamp" else col(c).cast(t)).alias(c) for c, t in types])
-    else:
-        read_schema = schema
-        if corrupt_column:
-            read_schema = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
+    elif corrupt_column:
+        read_schema = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
         df = csv_reader(spark, header, delimiter, multi_line).option(
-            "columnNameOfCorruptRecord", corrupt_column or "_corrupt_record"
+            "columnNameOfCorruptRecord", corrupt_column
         ).options(**(options or {})).schema(read_schema).csv(files)
+    else:
+        df = read_typed_csv(_read(spark), files, schema, {**csv_settings(header, delimiter, multi_line), **(options or {})})
     return map_columns(df, mapping)
 
 

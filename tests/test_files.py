@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from inflow.config import FeedSpec
 from inflow.operators.quarantine import split_bad_csv_records
-from inflow.plans.files import read_feed_files
+from inflow.plans.files import read_feed_files, stream_feed_files
 from inflow.sources.files import inferred_csv_schema, scan_csv, scan_json, scan_json_lines, scan_text
 
 PAYMENTS = T.StructType(
@@ -133,3 +133,22 @@ def test_quarantine_names_files_as_they_are(spark, scratch):
     write(path, b"1,x,2026-03-01T00:00:00Z,n\n")
     _, bad = split_bad_csv_records(spark, [path], PAYMENTS, header=False, delimiter=",")
     assert [r.path.removeprefix("file:").lstrip("/") for r in bad.collect()] == [path.lstrip("/")]
+
+
+def test_csv_line_breaks_inside_quotes_stay_as_they_are(spark, scratch):
+    schema = "id bigint, note string, amount decimal(5,2), last string, day date"
+    lines = [b'1,"x\r\ny",1.50,"q\n",2026-03-01', b"2,plain , 7,end,", b'3,"a\nb",x,,2026-03-02', b"", b"4,,,,", b"5,short", b'6,"",2,"",2026-03-03,extra', b"7"]
+    want = [
+        (1, "x\r\ny", Decimal("1.50"), "q\n", dt.date(2026, 3, 1)), (2, "plain ", None, "end", None), (3, "a\nb", None, None, dt.date(2026, 3, 2)),
+        (4, None, None, None, None), (5, "short", None, None, None), (6, None, Decimal("2.00"), None, dt.date(2026, 3, 3)), (7, None, None, None, None),
+    ]
+    for name, end in (("unix", b"\n"), ("windows", b"\r\n")):
+        write(f"{scratch}/{name}/a.csv", end.join(lines) + end)
+        ddl = spark.createDataFrame([], schema).schema
+        batch = scan_csv(spark, f"{scratch}/{name}", ddl)
+        feed = FeedSpec("made_up", "file", "csv", False, ",", ddl, None, "raw.x", "append", None, None, None)
+        stream = stream_feed_files(spark, f"{scratch}/{name}", feed)
+        query = stream.writeStream.format("memory").queryName(f"lines_{name}").trigger(availableNow=True).start()
+        query.awaitTermination()
+        for df in (batch, spark.table(f"lines_{name}")):
+            assert df.schema == ddl and sorted(map(tuple, df.collect())) == want, name
