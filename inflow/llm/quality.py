@@ -37,6 +37,10 @@ def features(text: str) -> np.ndarray:
     return np.unique(codes).astype(np.int32)
 
 
+def norm(values: np.ndarray) -> float:
+    return max(float(np.linalg.norm(values)), 1e-12)
+
+
 @dataclass
 class QualityModel:
     ratios: np.ndarray
@@ -45,7 +49,7 @@ class QualityModel:
 
     def scaled(self, present: np.ndarray) -> np.ndarray:
         values = self.ratios[present]
-        return values / max(float(np.linalg.norm(values)), 1e-12)
+        return values / norm(values)
 
     def score(self, text: str) -> float:
         present = features(text)
@@ -57,7 +61,8 @@ def fit(examples: list[np.ndarray], good: np.ndarray, penalty: float = 1.0, roun
     """Fit the model to documents given as feature numbers, ``good`` telling their class.
 
     Dual coordinate descent: one document at a time moves its dual variable, which
-    stays in [0, ``penalty``], to the optimum for the others as they are.
+    stays in [0, ``penalty``], to the optimum for the others as they are. Documents are
+    scaled anew at each visit, so no number is held for each of their n-grams.
     """
     counts = np.ones((2, 1 << FEATURE_BITS))
     for present, label in zip(examples, good):
@@ -65,13 +70,14 @@ def fit(examples: list[np.ndarray], good: np.ndarray, penalty: float = 1.0, roun
     shares = counts / counts.sum(axis=1, keepdims=True)
     model = QualityModel(np.log(shares[1] / shares[0]), np.zeros(1 << FEATURE_BITS), 0.0)
 
-    scaled = [model.scaled(present) for present in examples]
+    norms = [norm(model.ratios[present]) for present in examples]
     sides = np.where(good, 1.0, -1.0)
     dual = np.zeros(len(examples))
     order = np.random.default_rng(seed)
     for _ in range(rounds):
         for i in order.permutation(len(examples)):
-            present, values = examples[i], scaled[i]
+            present = examples[i]
+            values = model.ratios[present] / norms[i]
             slack = sides[i] * (model.weights[present] @ values + model.bias) - 1
             moved = min(max(dual[i] - slack / (values @ values + 1), 0.0), penalty)
             step = (moved - dual[i]) * sides[i]
