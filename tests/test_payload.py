@@ -116,3 +116,15 @@ def test_value_too_large_to_parse_raises(spark):
     large = spark.range(1).select(F.concat(F.lit('{"a": "'), F.repeat(F.lit("x"), 135_000_000), F.lit('"}')).alias("value"))
     with pytest.raises(Exception, match="too large to parse"):
         decode_json_payload(large, T.StructType.fromDDL("a string")).select(F.length("a")).collect()
+
+
+def test_payload_is_parsed_once_and_not_in_the_generator(spark):
+    # Made-up rows; the array field needs a higher-order function, which a generator interprets.
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.ArrayType(T.LongType()))])
+    values = spark.createDataFrame([('{"a": 1, "b": [2, "x"]}',), ('{"a": 1} 2',), (None,)], "value string")
+    decoded = decode_json_payload(values, schema)
+    plan = decoded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 1
+    generator = next(line for line in plan.splitlines() if "Generate" in line)
+    assert "variant" not in generator
+    assert [tuple(r) for r in decoded.collect()] == [(1, [2, None]), (None, None), (None, None)]
